@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "panelstar.output.dir"
@@ -16,18 +18,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the cluster's checkpoint folder.
+    """Materialise ``df`` as Parquet in the cluster's checkpoint folder and read it back.
 
-    A reliable checkpoint survives the loss of executors and makes every
-    later use of ``df`` read the same rows.  Without a configured checkpoint
-    folder the plan is returned unchanged and is recomputed on each use.
+    The written table survives the loss of executors, makes every later use
+    of ``df`` read the same rows, and is computed once (a reliable RDD
+    checkpoint would compute an unpersisted plan twice).  Without a
+    configured checkpoint folder the plan is returned unchanged and is
+    recomputed on each use.
     """
     spark = df.sparkSession
-    if checkpoint_dir(spark) is None:
+    root = checkpoint_dir(spark)
+    if root is None:
         return df
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-    return df.checkpoint(eager=True)
+    path = f"{root.rstrip('/')}/panelstar-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def output_root(spark: SparkSession) -> str:

@@ -47,7 +47,8 @@ def read_feed_csv(
     out = []
     for name, dtype in columns.items():
         c = F.col(f"`{name}`")
-        c = F.when(~c.isin(*missing_tokens), c)
+        if missing_tokens:
+            c = F.when(~c.isin(*missing_tokens), c)
         if dtype != "string":
             c = c.cast(dtype)
         out.append(c.alias(name))
