@@ -267,8 +267,8 @@ _RELIGION_CELLS_SQL = f"""
 cells AS (
   SELECT u.year, u.state, u.religion, c.religion_class, c.ordinal,
          coalesce({_num_sql('u.raw')}, 0.0) AS adherents
-  FROM (UNPIVOT INCLUDE NULLS (SELECT * FROM religion_feed) ON COLUMNS(* EXCLUDE (year, state))
-        INTO NAME religion VALUE raw) u
+  FROM (FROM religion_feed UNPIVOT INCLUDE NULLS
+        (raw FOR religion IN (COLUMNS(* EXCLUDE (year, state))))) u
   JOIN religion_classes c ON c.religion = u.religion
 ),
 ranked AS (

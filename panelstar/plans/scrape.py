@@ -64,6 +64,17 @@ HISTORY_COLUMNS = (
 # ---------------------------------------------------------------- fetches
 
 
+PARSE_TASKS_CONF = "panelstar.parse.tasks"
+
+
+def parse_tasks(spark: SparkSession) -> int:
+    """Tasks for the page parse: ``panelstar.parse.tasks`` or the shuffle partition count."""
+    value = spark.conf.get(PARSE_TASKS_CONF, None)
+    if value:
+        return int(value)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def _usable(pages: DataFrame) -> Column:
     return (
         (F.col("http_status") == 200)
@@ -81,6 +92,12 @@ def latest_fetches(pages: DataFrame, with_html: bool = False) -> DataFrame:
     """
     usable = _usable(pages)
     picked = ["page_id", "fetched_at"] + (["html"] if with_html else [])
+    if with_html:
+        # Page bodies feed the Python parser next.  Hash-partitioning by url
+        # with an explicit task count satisfies the aggregate's distribution
+        # (no extra shuffle) and keeps adaptive execution from coalescing the
+        # parse into a few tasks because the compressed bodies look small.
+        pages = pages.repartition(parse_tasks(pages.sparkSession), "url")
     agg = pages.groupBy("url").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count_if(usable).alias("usable_fetches"),

@@ -39,6 +39,8 @@ def read_feed_csv(
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     # Spark removes a leading byte-order mark; strip it from the first name
@@ -74,5 +76,7 @@ def write_csv_with_bom(df: DataFrame, path: str, single_file: bool = False) -> N
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
