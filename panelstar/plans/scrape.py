@@ -143,6 +143,16 @@ def links_from_index(nodes: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataF
     Body rows of the link table with at least two ``td`` cells contribute
     the first link of their second ``td`` cell.
     """
+    return pick_last_links(link_rows(nodes, site))
+
+
+def link_rows(
+    nodes: DataFrame, site: SiteLayout = DEFAULT_SITE, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Every link listing of the index: position, area name and absolute URL.
+
+    ``carry`` names node columns to keep on each listing.
+    """
     rows = nodes.filter(
         (F.col("kind") == "row")
         & (F.col("table_id") == site.link_table_id)
@@ -152,17 +162,22 @@ def links_from_index(nodes: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataF
         F.arrays_zip("cell_tags", "link_texts", "link_hrefs"), lambda c: c["cell_tags"] == "td"
     )
     second = F.try_element_at(tds, F.lit(2))
-    links = rows.select(
+    return rows.select(
+        *carry,
         "page_number",
         "table_pos",
         "row_pos",
         trim_ws(second["link_texts"]).alias("country"),
         F.concat(F.lit(site.base_url), trim_ws(second["link_hrefs"])).alias("url"),
     ).filter(F.col("url").isNotNull() & F.col("country").isNotNull())
+
+
+def pick_last_links(rows: DataFrame) -> DataFrame:
+    """One URL per area name: the last listing (page number, then table and row)."""
     order = F.struct(
         F.coalesce(F.col("page_number"), F.lit(-(1 << 31))), "table_pos", "row_pos"
     )
-    return links.groupBy("country").agg(F.max_by("url", order).alias("url"))
+    return rows.groupBy("country").agg(F.max_by("url", order).alias("url"))
 
 
 def country_links(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
@@ -317,17 +332,27 @@ def assign_header_roles(headers: Column) -> Column:
 def area_nodes(pages: DataFrame, links: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
     """Parsed nodes of every linked area page, annotated with the history table.
 
-    Adds, per (country, url): ``_heading`` the document position of the first
-    matching h2, ``_table`` the table position of the first history-class
-    table after it, ``_headers`` that table's first-row cells and ``_roles``
-    the role positions.  A link whose page has no chosen fetch is absent.
+    A link whose page has no chosen fetch is absent.  See ``annotate_history``.
     """
     chosen = chosen_pages(pages).join(links, "url")
     nodes = extract_page_nodes(chosen.select("country", "url", "html"))
-    page = Window.partitionBy("country", "url")
-    words = site.history_heading_words
+    return annotate_history(nodes, ("country", "url"), site)
+
+
+def annotate_history(
+    nodes: DataFrame, page_keys: tuple[str, ...], site: SiteLayout = DEFAULT_SITE
+) -> DataFrame:
+    """Mark each page's history table on its parsed nodes.
+
+    Adds, per page (``page_keys``): ``_heading`` the document position of the
+    first matching h2, ``_table`` the table position of the first
+    history-class table after it, ``_headers`` that table's first-row cells
+    and ``_roles`` the role positions.  All windows share one partitioning
+    by page, so a page's nodes are shuffled once and never leave one task.
+    """
+    page = Window.partitionBy(*page_keys)
     heading_match = F.col("kind") == "heading"
-    for w in words:
+    for w in site.history_heading_words:
         heading_match = heading_match & F.col("heading").contains(w)
     nodes = nodes.withColumn("_heading", F.min(F.when(heading_match, F.col("doc_pos"))).over(page))
     table_match = (
@@ -340,11 +365,7 @@ def area_nodes(pages: DataFrame, links: DataFrame, site: SiteLayout = DEFAULT_SI
         (F.col("kind") == "row") & (F.col("table_pos") == F.col("_table")) & (F.col("row_pos") == 1)
     )
     nodes = nodes.withColumn(
-        "_headers",
-        F.transform(
-            F.first(F.when(header_row, F.col("cells")), ignorenulls=True).over(page),
-            lambda h: F.regexp_replace(h, r"(?U)\s+", " "),
-        ),
+        "_headers", F.first(F.when(header_row, F.col("cells")), ignorenulls=True).over(page)
     )
     return nodes.withColumn("_roles", assign_header_roles(F.col("_headers")))
 
@@ -367,7 +388,7 @@ def roles_from_nodes(nodes: DataFrame) -> DataFrame:
     )
 
 
-def history_from_nodes(nodes: DataFrame) -> DataFrame:
+def history_from_nodes(nodes: DataFrame, keys: tuple[str, ...] = ("country",)) -> DataFrame:
     """Typed history rows: the body rows of each page's history table."""
     body = nodes.filter(
         (F.col("kind") == "row")
@@ -378,7 +399,7 @@ def history_from_nodes(nodes: DataFrame) -> DataFrame:
     population = parse_grouped_whole(_cell_at(cells, r["population"]))
     urban = parse_grouped_whole(_cell_at(cells, r["urban_population"]))
     return body.select(
-        "country",
+        *keys,
         to_whole(_cell_at(cells, r["year"]), "int").alias("year"),
         population.alias("population"),
         parse_percent(_cell_at(cells, r["growth"])).alias("growth_rate"),
