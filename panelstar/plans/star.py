@@ -254,18 +254,18 @@ def assemble_star(
 
     Dimensions come from the conformed history, whose keys are exactly the
     panel's because every merge is a left join; the feeds are not read for
-    them.  With ``materialize`` the dimensions and then the fact are written
-    to the checkpoint folder, so later reports read stored tables instead of
-    rebuilding them.
+    them.  With ``materialize`` the fact is written to the checkpoint folder,
+    so later reports read it instead of repeating the merge.  Dimensions are
+    cheap to recompute from the history, and their ids are global ranks, so
+    every recomputation gives the same ids.
     """
-    keep = cut_lineage if materialize else (lambda df: df)
     conformed = conform_history(history)
     panel = merge_conformed(conformed, feeds)
-    dim_time = keep(build_dim_time(conformed))
-    dim_location = keep(build_dim_location(conformed, area_continents))
-    dim_religion = keep(build_dim_religion(religion_classes))
-    fact = keep(build_fact(panel, dim_time, dim_location, dim_religion))
-    return Star(dim_time, dim_location, dim_religion, fact)
+    dim_time = build_dim_time(conformed)
+    dim_location = build_dim_location(conformed, area_continents)
+    dim_religion = build_dim_religion(religion_classes)
+    fact = build_fact(panel, dim_time, dim_location, dim_religion)
+    return Star(dim_time, dim_location, dim_religion, cut_lineage(fact) if materialize else fact)
 
 
 def star_from_sources(spark: SparkSession, source_dir: str) -> Star:
