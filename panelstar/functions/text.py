@@ -17,9 +17,10 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A whole number, as used for years and population counts.
 WHOLE_PATTERN = r"^[+-]?[0-9]+$"
 
-# Leading or trailing white space in the Unicode sense (tab, line breaks,
-# no-break space ...).  ``F.trim`` only removes the ASCII space.
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# White space in the Unicode sense (tab, line breaks, no-break space ...):
+# every character Python's ``str.isspace`` accepts.  ``F.trim`` alone only
+# removes the ASCII space.
+WHITESPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 _RUN_WS = r"(?U)\s+"
 
 # Tokens that mean "no value" in a percent cell (compared case-insensitively).
@@ -31,8 +32,8 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_ws(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    """Remove leading and trailing Unicode white space (a character-set trim, no regex)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def collapse_ws(c: Column | str) -> Column:

@@ -364,10 +364,13 @@ def annotate_history(
     header_row = (
         (F.col("kind") == "row") & (F.col("table_pos") == F.col("_table")) & (F.col("row_pos") == 1)
     )
-    nodes = nodes.withColumn(
+    # Roles are worked out on the header row alone and then spread over the page.
+    return nodes.withColumn(
         "_headers", F.first(F.when(header_row, F.col("cells")), ignorenulls=True).over(page)
+    ).withColumn(
+        "_roles",
+        F.first(F.when(header_row, assign_header_roles(F.col("cells"))), ignorenulls=True).over(page),
     )
-    return nodes.withColumn("_roles", assign_header_roles(F.col("_headers")))
 
 
 def roles_from_nodes(nodes: DataFrame) -> DataFrame:
