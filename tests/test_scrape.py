@@ -72,3 +72,27 @@ def test_snapshot_history_check(pages):
     snap, _ = scrape.snapshot(pages)
     got = sorted(tuple(r) for r in scrape.compare_snapshot_history(snap, scrape.history(pages)).collect())
     assert got == [("Alfa & Co", 1000, 1001, -1, -1 / 1001)]
+
+
+def test_growth_check_against_brute_force(spark, sf_small):
+    from panelstar.plans import quality
+
+    hist = scrape.history(spark.read.parquet(f"{sf_small}/scraped_pages.parquet"))
+    rows = [r for r in hist.collect() if r.year is not None and r.population is not None]
+    want = {}
+    by_country = {}
+    for r in rows:
+        by_country.setdefault(r.country, []).append(r)
+    for country, rs in by_country.items():
+        rs.sort(key=lambda r: r.year)
+        for prev, cur in zip(rs, rs[1:]):
+            g = None
+            if prev.population > 0 and cur.year > prev.year and cur.population >= 0:
+                g = ((cur.population / prev.population) ** (1 / (cur.year - prev.year)) - 1) * 100
+            want[(country, cur.year)] = (prev.year, g)
+    got = {(r.country, r.year): (r.previous_year, r.computed_growth_rate)
+           for r in quality.growth_check(hist).collect()}
+    assert got.keys() == want.keys()
+    for k, (py, g) in want.items():
+        assert got[k][0] == py
+        assert (g is None and got[k][1] is None) or abs(got[k][1] - g) < 1e-9
