@@ -87,17 +87,12 @@ def latest_fetches(pages: DataFrame, with_html: bool = False) -> DataFrame:
     """One row per URL with a usable fetch: its latest usable fetch and fetch counts.
 
     Latest means largest ``fetched_at``, ties to the larger ``page_id``.  The
-    pick is a ``max_by`` aggregate, so each task forwards at most one candidate
-    per URL to the shuffle, whatever the number of repeated fetches.
+    pick is a ``max_by`` aggregate with a partial step per task, so each task
+    forwards at most one candidate per URL to the shuffle, however often a
+    URL was fetched.
     """
     usable = _usable(pages)
     picked = ["page_id", "fetched_at"] + (["html"] if with_html else [])
-    if with_html:
-        # Page bodies feed the Python parser next.  Hash-partitioning by url
-        # with an explicit task count satisfies the aggregate's distribution
-        # (no extra shuffle) and keeps adaptive execution from coalescing the
-        # parse into a few tasks because the compressed bodies look small.
-        pages = pages.repartition(parse_tasks(pages.sparkSession), "url")
     agg = pages.groupBy("url").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count_if(usable).alias("usable_fetches"),
@@ -105,12 +100,20 @@ def latest_fetches(pages: DataFrame, with_html: bool = False) -> DataFrame:
             F.struct(*picked), F.when(usable, F.struct("fetched_at", "page_id"))
         ).alias("_pick"),
     )
-    return agg.filter(F.col("usable_fetches") > 0).select(
+    out = agg.filter(F.col("usable_fetches") > 0).select(
         "url",
         *[F.col(f"_pick.{c}").alias(c) for c in picked],
         F.col("fetches").cast("bigint").alias("fetches"),
         F.col("usable_fetches").cast("bigint").alias("usable_fetches"),
     )
+    if with_html:
+        # Page bodies feed the Python parser next.  After the aggregate each
+        # URL is one row; spreading them by a hash of the URL over an explicit
+        # number of tasks keeps the parse parallel, where adaptive execution
+        # would coalesce the small compressed bodies into a few tasks.  (A
+        # plain repartition on ``url`` would be dropped as redundant.)
+        out = out.repartition(parse_tasks(pages.sparkSession), F.xxhash64("url"))
+    return out
 
 
 def chosen_pages(pages: DataFrame) -> DataFrame:
