@@ -27,7 +27,7 @@ from panelstar.functions.text import (
     trim_ws,
 )
 from panelstar.operators.webtables import extract_page_nodes
-from panelstar.session import cut_lineage, output_root
+from panelstar.session import cut_lineage, output_root, tables_per_snapshot
 from panelstar.sources.tables import read_source
 
 
@@ -521,19 +521,35 @@ def write_history(
     return spark.read.parquet(history_path), spark.read.parquet(rejects_path)
 
 
+def stored_history(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """History and rejected links of the current crawl log, extracted once per snapshot.
+
+    Coverage, spelling, growth and snapshot checks, the panel and the star
+    all start from the history; storing it per snapshot of the crawl log
+    (``tables_per_snapshot``) parses the pages once for all of them.
+    """
+    tables = tables_per_snapshot(
+        spark,
+        source_dir,
+        ("scraped_pages",),
+        "history",
+        lambda: dict(zip(("history", "history_rejects"), history_with_rejects(_pages(spark, source_dir)))),
+    )
+    return tables["history"], tables["history_rejects"]
+
+
 def population_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the population history and its rejects; return the stored history."""
+    """Write the population history and its rejects; return the written history."""
     root = output_root(spark)
-    hist, _ = write_history(
-        spark, _pages(spark, source_dir), f"{root}/population_history", f"{root}/history_rejects"
-    )
-    return hist
+    hist, rejects = stored_history(spark, source_dir)
+    hist.write.mode("overwrite").parquet(f"{root}/population_history")
+    rejects.write.mode("overwrite").parquet(f"{root}/history_rejects")
+    return spark.read.parquet(f"{root}/population_history")
 
 
 def history_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links that yield no history rows."""
-    _, rejects = history_with_rejects(_pages(spark, source_dir))
-    return rejects
+    return stored_history(spark, source_dir)[1]
 
 
 def compare_snapshot_history(
@@ -562,9 +578,8 @@ def compare_snapshot_history(
 
 def snapshot_history_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Snapshot against history for the snapshot year."""
-    pages = _pages(spark, source_dir)
-    snap, _ = snapshot(pages)
-    return compare_snapshot_history(snap, history(pages))
+    snap, _ = snapshot(_pages(spark, source_dir))
+    return compare_snapshot_history(snap, stored_history(spark, source_dir)[0])
 
 
 PAGE_LATEST_FETCH_SQL = """

@@ -19,7 +19,7 @@ from panelstar.functions.text import norm_name
 from panelstar.operators.ordering import ordered_ids
 from panelstar.plans import feeds as fd
 from panelstar.plans import scrape
-from panelstar.session import cut_lineage
+from panelstar.session import cut_lineage, tables_per_snapshot
 from panelstar.sources.tables import read_source
 
 UNKNOWN_RELIGION = "nao_informado"
@@ -268,39 +268,66 @@ def assemble_star(
     return Star(dim_time, dim_location, dim_religion, cut_lineage(fact) if materialize else fact)
 
 
-def star_from_sources(spark: SparkSession, source_dir: str) -> Star:
-    """The whole star from crawled pages, landed feeds and lookups.
+# Every source table the star is built from.
+STAR_SOURCES = (
+    "scraped_pages",
+    "gdp_feed",
+    "education_feed",
+    "life_expectancy_feed",
+    "mortality_feed",
+    "physicians_feed",
+    "conflict_feed",
+    "religion_feed",
+    "religion_classes",
+    "area_continents",
+)
+
 
-    The extracted history feeds three tables and the fact feeds several
-    reports, so both are materialised (when the cluster names a checkpoint
-    folder) instead of being rebuilt for every use.
+def build_star_from_sources(spark: SparkSession, source_dir: str, materialize: bool = True) -> Star:
+    """Build the whole star from crawled pages, landed feeds and lookups.
+
+    The extracted history is the one stored for the current crawl log
+    (``scrape.stored_history``), so pages are not parsed again here.
     """
-    hist = cut_lineage(scrape.history(read_source(spark, source_dir, "scraped_pages")))
     return assemble_star(
-        hist,
+        scrape.stored_history(spark, source_dir)[0],
         clean_feeds(spark, source_dir),
         read_source(spark, source_dir, "religion_classes"),
         read_source(spark, source_dir, "area_continents"),
-        materialize=True,
+        materialize=materialize,
+    )
+
+
+def star_from_sources(spark: SparkSession, source_dir: str) -> Star:
+    """The star of the current source files, built once per source snapshot.
+
+    Reports, profiles, checks and loads all start from the same star, so
+    its four tables are stored with ``tables_per_snapshot`` and every later
+    call over unchanged sources reads them instead of merging again.
+    """
+    tables = tables_per_snapshot(
+        spark,
+        source_dir,
+        STAR_SOURCES,
+        "star",
+        lambda: build_star_from_sources(spark, source_dir, materialize=False).tables(),
     )
+    return Star(*(tables[t] for t in STAR_TABLES))
 
 
 def indicator_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The merged area-by-year panel."""
-    hist = scrape.history(read_source(spark, source_dir, "scraped_pages"))
-    return merge_panel(hist, clean_feeds(spark, source_dir))
+    return merge_panel(scrape.stored_history(spark, source_dir)[0], clean_feeds(spark, source_dir))
 
 
 def dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Time dimension of the history years."""
-    hist = scrape.history(read_source(spark, source_dir, "scraped_pages"))
-    return build_dim_time(conform_history(hist))
+    """Time dimension of the history years, as stored with the star."""
+    return star_from_sources(spark, source_dir).dim_time
 
 
 def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Location dimension of the conformed history names."""
-    hist = scrape.history(read_source(spark, source_dir, "scraped_pages"))
-    return build_dim_location(conform_history(hist), read_source(spark, source_dir, "area_continents"))
+    """Location dimension of the conformed history names, as stored with the star."""
+    return star_from_sources(spark, source_dir).dim_location
 
 
 def dim_religion(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from panelstar import __version__
+from panelstar.sources.tables import source_fingerprint
+
 OUTPUT_DIR_CONF = "panelstar.output.dir"
 DATABASE_CONF = "panelstar.database"
 DEFAULT_DATABASE = "indicator_star"
@@ -35,6 +40,42 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def tables_per_snapshot(
+    spark: SparkSession,
+    source_dir: str,
+    sources: Sequence[str],
+    kind: str,
+    build: Callable[[], dict[str, DataFrame]],
+) -> dict[str, DataFrame]:
+    """Tables derived from source tables, computed once per snapshot of those sources.
+
+    ``build`` returns the derived tables as lazy plans.  When the cluster
+    names a checkpoint folder, they are written there under a key of the
+    source files (``source_fingerprint``) and of this library's version,
+    followed by a ``complete`` marker listing them; every later call over
+    unchanged sources reads the stored tables.  A changed, added or removed
+    source file gives a new key and a fresh build, and a build cut short
+    leaves no marker and is redone.  Without a checkpoint folder the plans
+    are returned as they are and recomputed on each use.
+    """
+    root = checkpoint_dir(spark)
+    if root is None:
+        return build()
+    key = source_fingerprint(spark, source_dir, sources)
+    folder = f"{root.rstrip('/')}/panelstar-{__version__}-{kind}-{key}"
+    try:
+        names = [r.table_name for r in spark.read.parquet(f"{folder}/complete").collect()]
+    except AnalysisException:
+        tables = build()
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        names = list(tables)
+        spark.createDataFrame([(n,) for n in names], "table_name string").write.mode(
+            "overwrite"
+        ).parquet(f"{folder}/complete")
+    return {n: spark.read.parquet(f"{folder}/{n}") for n in names}
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder for exports and job outputs.
 

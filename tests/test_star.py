@@ -55,3 +55,28 @@ def test_star_invariants_on_source_tables(spark, sf_small):
     again = star.fact.repartition(3).groupBy("conflict_level").count()
     assert sorted(tuple(r) for r in again.collect()) == sorted(
         tuple(r) for r in star.fact.groupBy("conflict_level").count().collect())
+
+
+def test_star_is_stored_once_per_source_snapshot(spark, sf_small, scratch):
+    import shutil
+
+    sources = f"{scratch}/sources"
+    for name in st.STAR_SOURCES:
+        spark.read.parquet(f"{sf_small}/{name}.parquet").write.parquet(f"{sources}/{name}.parquet")
+    first = st.star_from_sources(spark, sources)
+    again = st.star_from_sources(spark, sources)
+    # Unchanged sources: the second call reads the tables the first one stored.
+    assert again.fact.inputFiles() == first.fact.inputFiles()
+    built = st.build_star_from_sources(spark, sources, materialize=False)
+    for stored, fresh in zip(first.tables().values(), built.tables().values()):
+        assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, fresh.collect()), key=repr)
+    # A rewritten source gives a fresh build over the new rows.
+    continents = spark.read.parquet(f"{sources}/area_continents.parquet")
+    kept = continents.orderBy("entity").limit(continents.count() - 1)
+    kept.write.parquet(f"{scratch}/continents_kept.parquet")
+    shutil.rmtree(f"{sources}/area_continents.parquet")
+    spark.read.parquet(f"{scratch}/continents_kept.parquet").write.parquet(f"{sources}/area_continents.parquet")
+    changed = st.star_from_sources(spark, sources)
+    assert changed.fact.inputFiles() != first.fact.inputFiles()
+    expected = st.build_star_from_sources(spark, sources, materialize=False).dim_location
+    assert sorted(map(tuple, changed.dim_location.collect())) == sorted(map(tuple, expected.collect()))
