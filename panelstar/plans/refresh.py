@@ -20,13 +20,10 @@ from panelstar.plans.star import (
     STAR_TABLES,
     TABLE_DDL,
     Star,
-    assemble_star,
-    clean_feeds,
     star_from_sources,
 )
 from panelstar.session import database, output_root
 from panelstar.sources.csv import read_feed_csv, write_csv_with_bom
-from panelstar.sources.tables import read_source
 
 PRIMARY_KEYS = {
     "dim_time": ("time_id",),
@@ -223,17 +220,12 @@ def refresh_all(spark: SparkSession, source_dir: str, root: str, db: str) -> Dat
     Every step is a full refresh of deterministic inputs, so a rerun writes
     the same tables.  Returns ``table_name, rows`` for each table written.
     """
-    pages = read_source(spark, source_dir, "scraped_pages")
-    hist, rejects = scrape.write_history(
-        spark, pages, f"{root}/population_history", f"{root}/history_rejects"
-    )
-    star = assemble_star(
-        hist,
-        clean_feeds(spark, source_dir),
-        read_source(spark, source_dir, "religion_classes"),
-        read_source(spark, source_dir, "area_continents"),
-        materialize=True,
-    )
+    hist, rejects = scrape.stored_history(spark, source_dir)
+    for name, df in (("population_history", hist), ("history_rejects", rejects)):
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+    hist = spark.read.parquet(f"{root}/population_history")
+    rejects = spark.read.parquet(f"{root}/history_rejects")
+    star = star_from_sources(spark, source_dir)
     stored = build_and_store(spark, star, root)
     loaded = {r["table_name"]: r["rows_loaded"] for r in load_warehouse(spark, stored, db).collect()}
     counts = [("population_history", hist.count()), ("history_rejects", rejects.count())]
