@@ -108,8 +108,21 @@ class Star:
         }
 
 
-def clean_feeds(spark: SparkSession, source_dir: str) -> CleanFeeds:
-    """Read and clean all seven feeds (lazily)."""
+# The landed feeds and the category lookup the cleaned feeds derive from.
+FEED_SOURCES = (
+    "gdp_feed",
+    "education_feed",
+    "life_expectancy_feed",
+    "mortality_feed",
+    "physicians_feed",
+    "conflict_feed",
+    "religion_feed",
+    "religion_classes",
+)
+
+
+def clean_feeds_lazily(spark: SparkSession, source_dir: str) -> CleanFeeds:
+    """Read and clean all seven feeds as lazy plans."""
     return CleanFeeds(
         gdp=fd.gdp_clean(spark, source_dir),
         education=fd.education_clean(spark, source_dir),
@@ -121,6 +134,19 @@ def clean_feeds(spark: SparkSession, source_dir: str) -> CleanFeeds:
     )
 
 
+def clean_feeds(spark: SparkSession, source_dir: str) -> CleanFeeds:
+    """The seven cleaned feeds of the current landed files, cleaned once per snapshot.
+
+    The panel, the star and the coverage, unmatched-name and duplicate-key
+    checks all join the same cleaned feeds, so they are stored with
+    ``tables_per_snapshot`` instead of being cleaned again for each job.
+    """
+    tables = tables_per_snapshot(
+        spark, source_dir, FEED_SOURCES, "feeds", lambda: clean_feeds_lazily(spark, source_dir).__dict__
+    )
+    return CleanFeeds(**tables)
+
+
 def conform_history(history: DataFrame) -> DataFrame:
     """History rows with a year, keyed by the conformed name; missing figures are 0."""
     return history.filter(F.col("year").isNotNull()).select(

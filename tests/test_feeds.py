@@ -100,3 +100,17 @@ def test_religion_long_keeps_every_cell_and_null_state(spark):
     assert len(null_state) == 3 and all(r.dominant_religion is None for r in null_state)
     t_rows = [r for r in rows if r.state == "T"]
     assert sorted(r.adherents for r in t_rows) == [0.0, 0.0, 0.0]
+
+
+def test_stored_feeds_equal_their_cleaning_plans(spark, data_dir):
+    import os
+
+    from panelstar.plans import star as st
+
+    source_dir = os.path.join(data_dir, "odd")
+    stored = st.clean_feeds(spark, source_dir)
+    lazy = st.clean_feeds_lazily(spark, source_dir)
+    for name, df in stored.__dict__.items():
+        expected = lazy.__dict__[name]
+        assert df.dtypes == expected.dtypes, name
+        assert sorted(map(tuple, df.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr), name
