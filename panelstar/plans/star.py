@@ -3,7 +3,8 @@
 The panel is the scraped population history with the seven cleaned feeds
 left-joined on (entity, year).  All seven joins share that key, so once the
 history side is hash-partitioned on it, only the feeds are shuffled for the
-later joins (small feeds are broadcast by adaptive execution at run time).
+later joins (small feeds are broadcast by adaptive execution at run time),
+and each join is written so that adaptive execution can split a hot feed key.
 Dimensions derive from the history; surrogate ids are dense and ordered.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from panelstar.functions.levels import CONFLICT_LOW, decade
 from panelstar.functions.text import norm_name
+from panelstar.operators.joins import left_join_splittable
 from panelstar.operators.ordering import ordered_ids
 from panelstar.plans import feeds as fd
 from panelstar.plans import scrape
@@ -196,10 +198,17 @@ def merge_panel(history: DataFrame, feeds: CleanFeeds) -> DataFrame:
 
 
 def merge_conformed(panel: DataFrame, feeds: CleanFeeds) -> DataFrame:
-    """``merge_panel`` for a history already passed through ``conform_history``."""
+    """``merge_panel`` for a history already passed through ``conform_history``.
+
+    The conformed keys are never NULL, and a left join keeps the key set, so
+    every feed is joined with ``left_join_splittable`` against the history's
+    own keys: a feed key repeated on a large share of the feed's rows is
+    then spread over several tasks instead of one.
+    """
     keys = ["entity", "year"]
+    history_keys = panel.select(*keys)
     for feed in feed_keyed_tables(feeds).values():
-        panel = panel.join(feed, keys, "left")
+        panel = left_join_splittable(panel, feed, keys, history_keys)
     panel = panel.withColumn(
         "conflict_level", F.coalesce(F.col("conflict_level"), F.lit(CONFLICT_LOW))
     ).withColumn(
