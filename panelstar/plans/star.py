@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from panelstar.functions.levels import CONFLICT_LOW, decade
 from panelstar.functions.text import norm_name
-from panelstar.operators.joins import left_join_splittable
+from panelstar.operators.joins import left_join_chain_splittable
 from panelstar.operators.ordering import ordered_ids
 from panelstar.plans import feeds as fd
 from panelstar.plans import scrape
@@ -201,14 +201,11 @@ def merge_conformed(panel: DataFrame, feeds: CleanFeeds) -> DataFrame:
     """``merge_panel`` for a history already passed through ``conform_history``.
 
     The conformed keys are never NULL, and a left join keeps the key set, so
-    every feed is joined with ``left_join_splittable`` against the history's
-    own keys: a feed key repeated on a large share of the feed's rows is
-    then spread over several tasks instead of one.
+    the feeds are joined with ``left_join_chain_splittable`` against the
+    history's own keys: a feed key repeated on a large share of the feed's
+    rows is then spread over several tasks instead of one.
     """
-    keys = ["entity", "year"]
-    history_keys = panel.select(*keys)
-    for feed in feed_keyed_tables(feeds).values():
-        panel = left_join_splittable(panel, feed, keys, history_keys)
+    panel = left_join_chain_splittable(panel, list(feed_keyed_tables(feeds).values()), ["entity", "year"])
     panel = panel.withColumn(
         "conflict_level", F.coalesce(F.col("conflict_level"), F.lit(CONFLICT_LOW))
     ).withColumn(

@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from panelstar.operators.joins import left_join_splittable
+import pytest
+
+from panelstar.operators.joins import left_join_chain_splittable, left_join_splittable
 from panelstar.plans import scrape, star as st
 
 
@@ -29,7 +31,27 @@ def test_same_rows_as_left_join_with_repeats_gaps_and_nulls(spark):
     assert len(_rows(got)) == 2 * 3 + 1 + 1 + 1
 
 
-def test_hot_right_key_is_split_by_adaptive_execution(spark):
+def test_chain_same_rows_as_chained_left_joins(spark):
+    left = spark.createDataFrame(
+        [("a", 1, 10), ("a", 1, 11), ("b", 2, 20), ("c", 3, None)], "k string, y int, v int"
+    )
+    first = spark.createDataFrame(
+        [("a", 1, 1.0), ("a", 1, 2.0), ("b", 2, None), ("z", 9, 9.0), (None, 1, 5.0)], "k string, y int, m double"
+    )
+    second = spark.createDataFrame([("b", 2, "x"), ("b", 2, "y"), ("c", 3, "z")], "k string, y int, s string")
+    third = spark.createDataFrame([], "k string, y int, t double")
+    got = left_join_chain_splittable(left, [first, second, third], ["k", "y"]).select("k", "y", "v", "m", "s", "t")
+    expected = (
+        left.join(first, ["k", "y"], "left").join(second, ["k", "y"], "left").join(third, ["k", "y"], "left")
+    ).select("k", "y", "v", "m", "s", "t")
+    assert _rows(got) == _rows(expected)
+    assert len(_rows(got)) == 2 * 2 + 2 + 1
+
+
+@pytest.mark.parametrize(
+    "join", [left_join_splittable, lambda left, right, keys: left_join_chain_splittable(left, [right], keys)]
+)
+def test_hot_right_key_is_split_by_adaptive_execution(spark, join):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
@@ -47,7 +69,7 @@ def test_hot_right_key_is_split_by_adaptive_execution(spark):
         hot = spark.range(3000).select(F.lit(0).alias("k"), F.col("id").cast("double").alias("m"))
         rest = spark.range(1, 6001).select((F.col("id") % 200).cast("int").alias("k"), F.col("id").cast("double").alias("m"))
         right = hot.unionByName(rest).repartition(8)
-        joined = left_join_splittable(left, right, ["k"])
+        joined = join(left, right, ["k"])
         rows = joined.collect()  # runs the plan whose final form is read below
         plan = joined._jdf.queryExecution().executedPlan().toString()
         assert "isFinalPlan=true" in plan and "skew=true" in plan
