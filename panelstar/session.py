@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -16,28 +18,36 @@ DATABASE_CONF = "panelstar.database"
 DEFAULT_DATABASE = "indicator_star"
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, or None when unset."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    return value or None
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables.
+
+    ``spark.checkpoint.dir`` where the cluster names one, else a folder under the warehouse
+    folder, which the driver and the executors share as well.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    return (named or f"{spark.conf.get('spark.sql.warehouse.dir')}/_intermediate").rstrip("/")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as Parquet in the cluster's checkpoint folder and read it back.
+    """Materialise ``df`` as Parquet in the shared folder and read it back.
 
     The written table survives the loss of executors, makes every later use
     of ``df`` read the same rows, and is computed once (a reliable RDD
-    checkpoint would compute an unpersisted plan twice).  Without a
-    configured checkpoint folder the plan is returned unchanged and is
-    recomputed on each use.
+    checkpoint would compute an unpersisted plan twice).  The folder is
+    removed when this Python process ends.
     """
     spark = df.sparkSession
-    root = checkpoint_dir(spark)
-    if root is None:
-        return df
-    path = f"{root.rstrip('/')}/panelstar-{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(spark)}/panelstar-{uuid.uuid4().hex}"
+    atexit.register(_remove, spark, path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``cut_lineage`` made, if the JVM is still there to do it."""
+    with contextlib.suppress(Exception):
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def tables_per_snapshot(
@@ -49,20 +59,17 @@ def tables_per_snapshot(
 ) -> dict[str, DataFrame]:
     """Tables derived from source tables, computed once per snapshot of those sources.
 
-    ``build`` returns the derived tables as lazy plans.  When the cluster
-    names a checkpoint folder, they are written there under a key of the
-    source files (``source_fingerprint``) and of this library's version,
-    followed by a ``complete`` marker listing them; every later call over
-    unchanged sources reads the stored tables.  A changed, added or removed
+    ``build`` returns the derived tables as lazy plans.  They are written to the
+    shared folder (``checkpoint_dir``) under a key of the source files
+    (``source_fingerprint``) and of this library's version, followed by a
+    ``complete`` marker listing them; every later call over unchanged
+    sources reads the stored tables.  A changed, added or removed
     source file gives a new key and a fresh build, and a build cut short
-    leaves no marker and is redone.  Without a checkpoint folder the plans
-    are returned as they are and recomputed on each use.
+    leaves no marker and is redone.
     """
     root = checkpoint_dir(spark)
-    if root is None:
-        return build()
     key = source_fingerprint(spark, source_dir, sources)
-    folder = f"{root.rstrip('/')}/panelstar-{__version__}-{kind}-{key}"
+    folder = f"{root}/panelstar-{__version__}-{kind}-{key}"
     try:
         names = [r.table_name for r in spark.read.parquet(f"{folder}/complete").collect()]
     except AnalysisException:
