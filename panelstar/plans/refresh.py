@@ -138,18 +138,25 @@ def build_and_store(spark: SparkSession, star: Star, root: str) -> Star:
 def load_warehouse(spark: SparkSession, star: Star, db: str) -> DataFrame:
     """Full refresh of the catalog tables; the fact only when it passes the checks.
 
-    Tables are dropped and recreated with declared column types (VARCHAR
-    lengths included), the dimensions are loaded first, then the fact.
+    Tables are declared anew with their column types (VARCHAR lengths
+    included) over fixed folders, so a session whose catalog does not know
+    them yet replaces their rows as well.  The dimensions are loaded first,
+    then the fact; a refused fact leaves an empty table, not old rows.
     Returns ``table_name, rows_loaded``.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-    for table in STAR_TABLES:
+    root = spark.catalog.getDatabase(db).locationUri.rstrip("/")
+    valid = fact_is_valid(star)
+    for table in ("dim_time", "dim_location", "dim_religion", "fact"):
         spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{table}`")
-        spark.sql(f"CREATE TABLE `{db}`.`{table}` ({TABLE_DDL[table]}) USING parquet")
-    for table in ("dim_time", "dim_location", "dim_religion"):
-        with_declared_types(star.tables()[table], table).write.insertInto(f"`{db}`.`{table}`")
-    if fact_is_valid(star):
-        with_declared_types(star.fact, "fact").write.insertInto(f"`{db}`.`fact`")
+        spark.sql(
+            f"CREATE TABLE `{db}`.`{table}` ({TABLE_DDL[table]}) USING parquet"
+            f" LOCATION '{root}/{table}'"
+        )
+        rows = with_declared_types(star.tables()[table], table)
+        if table == "fact" and not valid:
+            rows = rows.where("false")
+        rows.write.insertInto(f"`{db}`.`{table}`", overwrite=True)
     counts = [(t, spark.table(f"`{db}`.`{t}`").count()) for t in STAR_TABLES]
     return spark.createDataFrame(counts, "table_name string, rows_loaded bigint")
 

@@ -136,7 +136,7 @@ def index_nodes(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
     """Parsed nodes of the chosen index pages, with their page number."""
     chosen = chosen_pages(pages).filter(F.col("url").startswith(site.index_prefix))
     nodes = extract_page_nodes(chosen.select("url", "html"))
-    page_no = F.substring(F.col("url"), len(site.index_prefix) + 1, 1 << 20)
+    page_no = F.substr(F.col("url"), F.lit(len(site.index_prefix) + 1))
     return nodes.withColumn("page_number", to_whole(page_no, "int"))
 
 

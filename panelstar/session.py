@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import atexit
 import contextlib
+import functools
+import hashlib
 import uuid
 from collections.abc import Callable, Sequence
+from importlib import resources
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from panelstar import __version__
 from panelstar.sources.tables import source_fingerprint
 
 OUTPUT_DIR_CONF = "panelstar.output.dir"
@@ -50,6 +52,18 @@ def _remove(spark: SparkSession, path: str) -> None:
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+@functools.cache
+def code_key() -> str:
+    """Changes with the code that derives stored tables."""
+    package = resources.files("panelstar")
+    found = hashlib.sha256()
+    for part in ("functions", "operators", "plans", "sources"):
+        for module in sorted(package.joinpath(part).iterdir(), key=lambda x: x.name):
+            if module.name.endswith(".py"):
+                found.update(module.read_bytes())
+    return found.hexdigest()[:16]
+
+
 def tables_per_snapshot(
     spark: SparkSession,
     source_dir: str,
@@ -61,15 +75,15 @@ def tables_per_snapshot(
 
     ``build`` returns the derived tables as lazy plans.  They are written to the
     shared folder (``checkpoint_dir``) under a key of the source files
-    (``source_fingerprint``) and of this library's version, followed by a
+    (``source_fingerprint``) and of this library's code, followed by a
     ``complete`` marker listing them; every later call over unchanged
     sources reads the stored tables.  A changed, added or removed
     source file gives a new key and a fresh build, and a build cut short
     leaves no marker and is redone.
     """
     root = checkpoint_dir(spark)
-    key = source_fingerprint(spark, source_dir, sources)
-    folder = f"{root}/panelstar-{__version__}-{kind}-{key}"
+    key = f"{code_key()}-{source_fingerprint(spark, source_dir, sources)}"
+    folder = f"{root}/panelstar-{kind}-{key}"
     try:
         names = [r.table_name for r in spark.read.parquet(f"{folder}/complete").collect()]
     except AnalysisException:

@@ -3,7 +3,7 @@
 The crawl log is read with Structured Streaming.  Each micro-batch is merged
 into four stored state tables with ``foreachBatch``:
 
-``fetches``     latest usable fetch (with body) per URL
+``fetches``     latest usable fetch per URL (id and time)
 ``link_rows``   every link listing of the parsed index pages, per index URL
 ``area_rows``   typed history rows of every parsed page, per URL
 ``history``     the population history, per area name
@@ -12,13 +12,15 @@ A page is parsed only when its chosen fetch changes, and each table is
 upserted by rewriting only the hash buckets that hold changed keys (dynamic
 partition overwrite).  A touched bucket keeps a marker row, so a bucket
 whose rows all disappear is still rewritten.  Every step is a deterministic
-"newest wins" merge, so replaying a micro-batch after a restart (the
-streaming checkpoint records which input was committed) neither loses nor
-repeats rows, and the final history equals the batch job over the whole log.
+"newest wins" merge.  The fetches are stored last: until then a replayed
+micro-batch finds the same pages changed and redoes every step, so a stop
+between two steps neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +42,7 @@ PAGES_SCHEMA = T.StructType(
     ]
 )
 
-FETCH_COLUMNS = "url string, page_id bigint, fetched_at timestamp, html string"
+FETCH_COLUMNS = "url string, page_id bigint, fetched_at timestamp"
 LINK_COLUMNS = "src string, page_number int, table_pos int, row_pos int, country string, url string"
 AREA_COLUMNS = (
     "url string, row_pos int, year int, population bigint, growth_rate double, "
@@ -72,14 +74,6 @@ def _read_state(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return df
 
 
-def _materialize(spark: SparkSession, df: DataFrame, fallback_path: str) -> DataFrame:
-    """Cut lineage in the checkpoint folder, or beside the state when none is set."""
-    if spark.conf.get("spark.checkpoint.dir", None):
-        return cut_lineage(df)
-    df.write.mode("overwrite").parquet(fallback_path)
-    return spark.read.parquet(fallback_path)
-
-
 def _upsert(
     spark: SparkSession,
     path: str,
@@ -109,7 +103,7 @@ def _upsert(
         .unionByName(markers.withColumn("_live", F.lit(False)))
     )
     # Materialise before overwriting the buckets the merge reads from.
-    merged = _materialize(spark, merged, f"{path}.staging")
+    merged = cut_lineage(merged)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -157,16 +151,12 @@ def merge_batch(batch: DataFrame, state: HistoryStreamState) -> None:
         .filter(F.col("_sp").isNull() | newer)
         .drop("_sp", "_sf")
     )
-    changed = _materialize(spark, changed, f"{state.root}/changed.staging")
+    changed = cut_lineage(changed)
     if changed.limit(1).count() == 0:
         return
-    _upsert(spark, state.fetches, FETCH_COLUMNS, changed, changed, "url", b)
-
-    nodes = _materialize(
-        spark, extract_page_nodes(changed.select("url", "html")), f"{state.root}/nodes.staging"
-    )
+    nodes = cut_lineage(extract_page_nodes(changed.select("url", "html")))
     is_index = F.col("url").startswith(site.index_prefix)
-    page_no = F.substring(F.col("url"), len(site.index_prefix) + 1, 1 << 20)
+    page_no = F.substr(F.col("url"), F.lit(len(site.index_prefix) + 1))
     index = (
         nodes.filter(is_index)
         .withColumn("page_number", to_whole(page_no, "int"))
@@ -181,12 +171,13 @@ def merge_batch(batch: DataFrame, state: HistoryStreamState) -> None:
     rows = scrape.history_from_nodes(area, keys=("url", "row_pos"))
     _upsert(spark, state.area_rows, AREA_COLUMNS, rows, changed.filter(~is_index), "url", b)
     _refresh_history(spark, state, changed.select("url"))
+    _upsert(spark, state.fetches, FETCH_COLUMNS, changed, changed, "url", b)
 
 
 def _refresh_history(spark: SparkSession, state: HistoryStreamState, changed_urls: DataFrame) -> None:
     """Upsert the history of areas whose link moved or whose page changed."""
     listings = _read_state(spark, state.link_rows, LINK_COLUMNS).filter(F.col("_live"))
-    links_now = _materialize(spark, scrape.pick_last_links(listings), f"{state.root}/links.staging")
+    links_now = cut_lineage(scrape.pick_last_links(listings))
     try:
         links_before = spark.read.parquet(state.links)
     except AnalysisException:
@@ -194,7 +185,7 @@ def _refresh_history(spark: SparkSession, state: HistoryStreamState, changed_url
     moved = links_now.exceptAll(links_before).unionByName(links_before.exceptAll(links_now))
     via_page = links_now.join(changed_urls, "url", "left_semi")
     affected = moved.select("country").unionByName(via_page.select("country")).distinct()
-    affected = _materialize(spark, affected, f"{state.root}/affected.staging")
+    affected = cut_lineage(affected)
     area = _read_state(spark, state.area_rows, AREA_COLUMNS).filter(F.col("_live")).drop("_b", "_live")
     rows = links_now.join(affected, "country", "left_semi").join(area, "url")
     _upsert(spark, state.history, HISTORY_TABLE_COLUMNS, rows, affected, "country", state.buckets)
@@ -233,8 +224,12 @@ def run_history_stream(
 
 
 def history_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the source folder's crawl log into the history kept under the output folder."""
-    root = f"{output_root(spark)}/history_stream"
+    """Stream the source folder's crawl log into the history kept under the output folder.
+
+    Each source folder has its own state and streaming checkpoint there.
+    """
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    root = f"{output_root(spark)}/history_stream/{source}"
     return run_history_stream(
         spark, f"{source_dir.rstrip('/')}/scraped_pages.parquet", f"{root}/state", f"{root}/checkpoint"
     )

@@ -17,6 +17,13 @@ def test_load_refuses_duplicate_fact_and_accepts_clean_one(spark, scratch):
     good = st.assemble_star(history, clean_feeds, classes, continents)
     loaded = {r.table_name: r.rows_loaded for r in refresh.load_warehouse(spark, good, "wh_test").collect()}
     assert loaded["fact"] == 4
+    # A later session's catalog does not know the tables, but their folders are there.
+    for table in loaded:
+        spark.sql(f"DROP TABLE wh_test.{table}")
+    again = {r.table_name: r.rows_loaded for r in refresh.load_warehouse(spark, good, "wh_test").collect()}
+    assert again == loaded
+    loaded = {r.table_name: r.rows_loaded for r in refresh.load_warehouse(spark, bad, "wh_test").collect()}
+    assert loaded["fact"] == 0
 
 
 def test_csv_export_and_sql_views(spark, scratch):

@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 import time
 
+import pytest
+
 from panelstar.plans import scrape
+from panelstar.streaming import history_stream
 from panelstar.streaming.history_stream import run_history_stream
 from tests.pages_fixture import SCHEMA, crawl_rows
 
@@ -38,3 +41,24 @@ def test_stream_matches_batch_after_restart(spark, scratch):
     assert _sorted(final) == _sorted(whole)
     again = run_history_stream(spark, inbox + "/*", state, ckpt).collect()
     assert _sorted(again) == _sorted(whole)
+
+
+@pytest.mark.parametrize("writes", [1, 3])
+def test_batch_stopped_between_writes_is_made_up_for(spark, scratch, monkeypatch, writes):
+    rows = crawl_rows()
+    batch = spark.createDataFrame(rows, SCHEMA)
+    state = history_stream.HistoryStreamState(os.path.join(scratch, "state"), buckets=2)
+    upsert, done = history_stream._upsert, []
+
+    def stopping(*args):
+        if len(done) == writes:
+            raise RuntimeError("stopped")
+        upsert(*args)
+        done.append(args[1])
+
+    monkeypatch.setattr(history_stream, "_upsert", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        history_stream.merge_batch(batch, state)
+    monkeypatch.setattr(history_stream, "_upsert", upsert)
+    history_stream.merge_batch(batch, state)
+    assert _sorted(state.read_history(spark).collect()) == _sorted(scrape.history(batch).collect())
