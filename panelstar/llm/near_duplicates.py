@@ -3,8 +3,9 @@
 A text is a set of five-word shingles, weighted by how often they occur. Each shingle is a Poisson
 process whose rate is its weight; its arrivals fall on random registers, and every register keeps
 the shingle that arrives first. Two texts agree in a register with the probability Jaccard
-similarity of their shingles. Texts that agree in all registers of a band are compared exactly, and
-linked texts form classes.
+similarity of their shingles. Texts that agree in all registers of a band share a bucket. They are
+compared exactly, first with a few hubs of the bucket and then, where that leaves it in several
+classes, across these; linked texts form classes.
 """
 
 from __future__ import annotations
@@ -22,11 +23,14 @@ from panelstar.session import cut_lineage
 
 SHINGLE_WORDS = 5
 SIMILAR = 0.8
-#: Every text is compared with so many others of a large class, if it has as many.
+#: Every text is first compared with so many others of a large class, if it has as many.
 HUBS = 3
 #: 25 bands of 5 registers miss a pair of similarity 0.8 once in 20,000 times.
 BANDS, BAND_REGISTERS = 25, 5
 REGISTERS = BANDS * BAND_REGISTERS
+#: Four bits of each register, 16 registers a number, tell how many registers two texts share. A
+#: pair of similarity 0.8 shares fewer than these once in 20,000 times, and is then not compared.
+LEAST_SHARED = 84
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -48,9 +52,8 @@ def shingles(text: str) -> np.ndarray:
     return total
 
 
-def signature(text: str) -> np.ndarray:
+def signature(elements: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The shingle that arrives first in each register; zeros for a text without words."""
-    elements, counts = np.unique(shingles(text), return_counts=True)
     first, winner = np.full(REGISTERS, np.inf), np.zeros(REGISTERS, np.uint64)
     # Repetition counts, but a line repeated a hundred times must not outweigh the text.
     pace, time, step = 1 / (1 + np.log(counts)), np.zeros(len(elements)), 0
@@ -85,40 +88,121 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
+def register_bits(winner: np.ndarray) -> np.ndarray:
+    """The top four bits of every register, packed into signed 64-bit numbers."""
+    bits = np.zeros(-(-REGISTERS // 16) * 16, np.uint64)
+    bits[:REGISTERS] = _mix(winner) >> np.uint64(60)
+    places = np.arange(16, dtype=np.uint64) * np.uint64(4)
+    return (bits.reshape(-1, 16) << places).sum(axis=1, dtype=np.uint64).view(np.int64)
+
+
 def band_hashes(texts: DataFrame) -> DataFrame:
-    """(``key``, ``bands``) of each row of (``key``, ``text``): a hash per band."""
+    """The sketch of each row of (``key``, ``text``).
+
+    ``n`` counts its distinct shingles, ``bits`` are its `register_bits`, and ``bands`` holds a
+    hash per band.
+    """
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         place = np.arange(BAND_REGISTERS, dtype=np.uint64) * _ODD
         for batch in batches:
-            signs = [signature(x).reshape(BANDS, -1) for x in batch.text]
-            bands = [_mix(x + place).sum(axis=1, dtype=np.uint64).view(np.int64) for x in signs]
-            yield pd.DataFrame({"key": batch.key, "bands": bands})
+            sets = [np.unique(shingles(x), return_counts=True) for x in batch.text]
+            signs = [signature(*x) for x in sets]
+            bands = [_mix(x.reshape(BANDS, -1) + place).sum(axis=1, dtype=np.uint64) for x in signs]
+            yield pd.DataFrame(
+                {
+                    "key": batch.key,
+                    "n": [len(x) for x, _ in sets],
+                    "bits": [register_bits(x) for x in signs],
+                    "bands": [x.view(np.int64) for x in bands],
+                }
+            )
+
+    return texts.mapInPandas(sketch, "key binary, n bigint, bits array<bigint>, bands array<bigint>")
+
+
+def bucket_rows(bands: DataFrame, *columns: str) -> DataFrame:
+    """One row per text and bucket, with the text's `columns`."""
+    return bands.select(F.posexplode("bands").alias("band", "hash"), *columns)
+
+
+def alike_in_size(one: str, other: str) -> Column:
+    """Whether two sets of so many shingles can be similar at all."""
+    return F.least(one, other) >= F.greatest(one, other) * SIMILAR
+
+
+def shared_registers(one: str, other: str) -> Column:
+    """In how many registers two columns of `register_bits` agree."""
 
-    return texts.mapInPandas(sketch, "key binary, bands array<bigint>")
+    def differing(a: Column, b: Column) -> Column:
+        x = a.bitwiseXOR(b)
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        return F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
 
+    parts = range(-(-REGISTERS // 16))
+    return REGISTERS - sum((differing(F.col(one)[i], F.col(other)[i]) for i in parts), F.lit(0))
 
-def candidate_pairs(bands: DataFrame) -> DataFrame:
-    """Pairs (``a`` < ``b``) of texts to compare: each text with the hubs of its buckets.
 
-    A bucket holds the texts that agree in one band, and one of them is its hub, so a bucket of n
-    texts gives n - 1 pairs. Buckets choose their hubs by one of three orders. Two similar texts
-    share some eight buckets; they end in one class if either is a hub or both are like one.
+def hub_pairs(bands: DataFrame) -> DataFrame:
+    """Pairs (``a`` < ``b``) of texts to compare first: each text with the hubs of its buckets.
+
+    One text of a bucket is its hub, so a bucket of n texts gives n - 1 pairs. Buckets choose
+    their hubs by one of three orders, so the buckets that a large class fills agree on few hubs.
+    """
+    rows = bucket_rows(bands, "key", "n")
+    order = F.struct(F.xxhash64("key", F.col("band") % HUBS).alias("order"), "key", "n")
+    hubs = rows.groupBy("band", "hash").agg(F.min(order).alias("hub"), F.count("*").alias("size"))
+    hubs = hubs.where("size > 1").select("band", "hash", F.col("hub.key").alias("hub"), F.col("hub.n").alias("hub_n"))
+    return _ordered(rows.join(hubs, ["band", "hash"]).where("hub != key").where(alike_in_size("n", "hub_n")))
+
+
+def pairs_between(bands: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs (``a`` < ``b``) of texts that share a bucket but, by ``labels``, no class yet.
+
+    The texts outside a bucket's largest class meet all its texts of other classes, unless their
+    sketches rule out that they are similar. With the pairs of equal classes, these are all pairs
+    of the bucket, so no link depends on the choice of hubs.
     """
-    rows = bands.select("key", F.posexplode("bands").alias("band", "hash"))
-    order = F.struct(F.xxhash64("key", F.col("band") % HUBS).alias("order"), "key")
-    hubs = rows.groupBy("band", "hash").agg(F.min(order)["key"].alias("hub"), F.count("*").alias("n"))
-    joined = rows.join(hubs.where("n > 1"), ["band", "hash"]).where("hub != key")
-    return joined.select(F.least("hub", "key").alias("a"), F.greatest("hub", "key").alias("b")).distinct()
+    label = F.coalesce("label", "key").alias("label")
+    rows = bucket_rows(bands.join(labels, "key", "left"), "key", label)
+    classes = rows.groupBy("band", "hash", "label").count()
+    largest = classes.groupBy("band", "hash").agg(
+        F.max(F.struct("count", "label"))["label"].alias("largest"), F.count("*").alias("classes")
+    )
+    mixed = rows.join(largest.where("classes > 1"), ["band", "hash"]).drop("classes")
+    mixed = cut_lineage(mixed.join(bands.select("key", "n", "bits"), "key"))
+    outside = mixed.where("label != largest").select(
+        "band",
+        "hash",
+        F.col("key").alias("hub"),
+        F.col("n").alias("hub_n"),
+        F.col("bits").alias("hub_bits"),
+        F.col("label").alias("hub_label"),
+    )
+    both = mixed.join(outside, ["band", "hash"]).where("label != hub_label")
+    return _ordered(
+        both.where(alike_in_size("n", "hub_n")).where(shared_registers("bits", "hub_bits") >= LEAST_SHARED)
+    )
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("hub", "key").alias("a"), F.greatest("hub", "key").alias("b")).distinct()
 
 
 def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose texts are similar enough, by their exact similarity."""
+    """The pairs (``a``, ``b``) whose texts are similar enough, by their exact similarity.
+
+    ``texts`` may hold a key more than once, and keys that no pair names.
+    """
 
     @F.pandas_udf("double")
     def compare(one: pd.Series, other: pd.Series) -> pd.Series:
         return pd.Series(map(similarity, one, other), dtype=float)
 
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    once = texts.join(involved, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
+    texts = cut_lineage(once)
     sides = [texts.select(F.col("key").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
     both = pairs.join(sides[1], "b").join(sides[0], "a")
     return both.where(compare("text_a", "text_b") >= SIMILAR).select("a", "b")
@@ -158,11 +242,14 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     members = keyed.select("doc_id", "key")
     texts = keyed.select("key", "text")
     bands = band_hashes(texts.where("text != ''"))
-    bands = cut_lineage(bands.groupBy("key").agg(F.first("bands").alias("bands")))
-    pairs = cut_lineage(candidate_pairs(bands))
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    once = texts.join(involved, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
-    labels = components(linked(pairs, cut_lineage(once)))
+    # Equal texts have equal sketches.
+    bands = cut_lineage(bands.groupBy("key").agg(*[F.first(x).alias(x) for x in ("n", "bits", "bands")]))
+    first = cut_lineage(hub_pairs(bands))
+    links = cut_lineage(linked(first, texts))
+    labels = components(links)
+    rest = cut_lineage(pairs_between(bands, labels).join(first, ["a", "b"], "left_anti"))
+    if not rest.isEmpty():
+        labels = components(links.union(linked(rest, texts)))
     label = F.coalesce("label", "key").alias("class_key")
     return members.join(labels, "key", "left").select("doc_id", "key", label)
 
