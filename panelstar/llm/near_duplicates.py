@@ -99,16 +99,16 @@ def register_bits(winner: np.ndarray) -> np.ndarray:
 def band_hashes(texts: DataFrame) -> DataFrame:
     """The sketch of each row of (``key``, ``text``).
 
-    ``n`` counts its distinct shingles, ``bits`` are its `register_bits`, and ``bands`` holds a
-    hash per band.
+    ``n`` counts its distinct shingles, ``bits`` are its `register_bits`, and ``bands`` names the
+    bucket of each band.
     """
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        place = np.arange(BAND_REGISTERS, dtype=np.uint64) * _ODD
+        place = (np.arange(REGISTERS, dtype=np.uint64) * _ODD).reshape(BANDS, -1)
         for batch in batches:
             sets = [np.unique(shingles(x), return_counts=True) for x in batch.text]
             signs = [signature(*x) for x in sets]
-            bands = [_mix(x.reshape(BANDS, -1) + place).sum(axis=1, dtype=np.uint64) for x in signs]
+            bands = [_mix(_mix(x.reshape(BANDS, -1)) + place).sum(axis=1, dtype=np.uint64) for x in signs]
             yield pd.DataFrame(
                 {
                     "key": batch.key,
@@ -121,9 +121,17 @@ def band_hashes(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(sketch, "key binary, n bigint, bits array<bigint>, bands array<bigint>")
 
 
-def bucket_rows(bands: DataFrame, *columns: str) -> DataFrame:
-    """One row per text and bucket, with the text's `columns`."""
-    return bands.select(F.posexplode("bands").alias("band", "hash"), *columns)
+def shared_buckets(bands: DataFrame) -> DataFrame:
+    """A row per text and bucket with more than one text: ``bucket``, ``key``, ``n``, ``hub``, ``hub_n``.
+
+    One text of a bucket is its hub. Buckets choose it by one of a few orders, so the buckets that
+    a large class fills agree on few hubs.
+    """
+    rows = bands.select(F.explode("bands").alias("bucket"), "key", "n")
+    order = F.struct(F.xxhash64("key", F.pmod("bucket", F.lit(HUBS))).alias("order"), "key", "n")
+    hubs = rows.groupBy("bucket").agg(F.min(order).alias("hub"), F.count("*").alias("size"))
+    hubs = hubs.where("size > 1").select("bucket", F.col("hub.key").alias("hub"), F.col("hub.n").alias("hub_n"))
+    return rows.join(hubs, "bucket")
 
 
 def alike_in_size(one: str, other: str) -> Column:
@@ -144,20 +152,12 @@ def shared_registers(one: str, other: str) -> Column:
     return REGISTERS - sum((differing(F.col(one)[i], F.col(other)[i]) for i in parts), F.lit(0))
 
 
-def hub_pairs(bands: DataFrame) -> DataFrame:
-    """Pairs (``a`` < ``b``) of texts to compare first: each text with the hubs of its buckets.
-
-    One text of a bucket is its hub, so a bucket of n texts gives n - 1 pairs. Buckets choose
-    their hubs by one of three orders, so the buckets that a large class fills agree on few hubs.
-    """
-    rows = bucket_rows(bands, "key", "n")
-    order = F.struct(F.xxhash64("key", F.col("band") % HUBS).alias("order"), "key", "n")
-    hubs = rows.groupBy("band", "hash").agg(F.min(order).alias("hub"), F.count("*").alias("size"))
-    hubs = hubs.where("size > 1").select("band", "hash", F.col("hub.key").alias("hub"), F.col("hub.n").alias("hub_n"))
-    return _ordered(rows.join(hubs, ["band", "hash"]).where("hub != key").where(alike_in_size("n", "hub_n")))
+def hub_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (``a`` < ``b``) to compare first: each text with the hubs of its `shared_buckets`."""
+    return _ordered(shared.where("hub != key").where(alike_in_size("n", "hub_n")))
 
 
-def pairs_between(bands: DataFrame, labels: DataFrame) -> DataFrame:
+def pairs_between(shared: DataFrame, bands: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs (``a`` < ``b``) of texts that share a bucket but, by ``labels``, no class yet.
 
     The texts outside a bucket's largest class meet all its texts of other classes, unless their
@@ -165,22 +165,21 @@ def pairs_between(bands: DataFrame, labels: DataFrame) -> DataFrame:
     of the bucket, so no link depends on the choice of hubs.
     """
     label = F.coalesce("label", "key").alias("label")
-    rows = bucket_rows(bands.join(labels, "key", "left"), "key", label)
-    classes = rows.groupBy("band", "hash", "label").count()
-    largest = classes.groupBy("band", "hash").agg(
+    rows = shared.select("bucket", "key").join(labels, "key", "left").select("bucket", "key", label)
+    classes = rows.groupBy("bucket", "label").count()
+    largest = classes.groupBy("bucket").agg(
         F.max(F.struct("count", "label"))["label"].alias("largest"), F.count("*").alias("classes")
     )
-    mixed = rows.join(largest.where("classes > 1"), ["band", "hash"]).drop("classes")
+    mixed = rows.join(largest.where("classes > 1"), "bucket").drop("classes")
     mixed = cut_lineage(mixed.join(bands.select("key", "n", "bits"), "key"))
     outside = mixed.where("label != largest").select(
-        "band",
-        "hash",
+        "bucket",
         F.col("key").alias("hub"),
         F.col("n").alias("hub_n"),
         F.col("bits").alias("hub_bits"),
         F.col("label").alias("hub_label"),
     )
-    both = mixed.join(outside, ["band", "hash"]).where("label != hub_label")
+    both = mixed.join(outside, "bucket").where("label != hub_label")
     return _ordered(
         both.where(alike_in_size("n", "hub_n")).where(shared_registers("bits", "hub_bits") >= LEAST_SHARED)
     )
@@ -244,10 +243,11 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     bands = band_hashes(texts.where("text != ''"))
     # Equal texts have equal sketches.
     bands = cut_lineage(bands.groupBy("key").agg(*[F.first(x).alias(x) for x in ("n", "bits", "bands")]))
-    first = cut_lineage(hub_pairs(bands))
+    shared = cut_lineage(shared_buckets(bands))
+    first = cut_lineage(hub_pairs(shared))
     links = cut_lineage(linked(first, texts))
     labels = components(links)
-    rest = cut_lineage(pairs_between(bands, labels).join(first, ["a", "b"], "left_anti"))
+    rest = cut_lineage(pairs_between(shared, bands, labels).join(first, ["a", "b"], "left_anti"))
     if not rest.isEmpty():
         labels = components(links.union(linked(rest, texts)))
     label = F.coalesce("label", "key").alias("class_key")

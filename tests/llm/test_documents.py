@@ -189,3 +189,21 @@ def test_toxicity_on_held_out_rows(spark):
     rows = toxicity.with_toxicity(docs, model).collect()
     assert all((r.score >= 0.7) == (r.doc_id < 100 and r.doc_id % 4 == 0) for r in rows)
     assert all(r.prediction == 1 and r.features == "kept" for r in rows)
+
+
+def test_classes_of_many_edited_copies_equal_all_pairs(spark):
+    """Copies edited in different places: many are alike only through others, not through a hub."""
+    rng, base, texts = random.Random(11), words(50, 150).split(), []
+    for i in range(120):
+        copy = list(base)
+        for at in rng.sample(range(len(copy)), rng.randint(0, 4)):
+            copy[at] = f"edit{i}"
+        texts.append(" ".join(copy))
+    classes = list(range(len(texts)))
+    for i, one in enumerate(texts):
+        for j in range(i):
+            if near_duplicates.similarity(one, texts[j]) >= near_duplicates.SIMILAR:
+                old, new = sorted((classes[i], classes[j]), reverse=True)
+                classes = [new if x == old else x for x in classes]
+    found = near_duplicates.classes_by_id(frame(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(classes))
