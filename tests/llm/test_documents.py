@@ -165,6 +165,17 @@ def test_reworded_benchmark_items_are_found(spark):
     assert decontamination.find_leaks(frame(spark, texts), benchmark.where("item_id = 99")).count() == 0
 
 
+def test_an_item_in_a_third_of_all_documents_is_found(spark):
+    items = [words(200 + i, 20) for i in range(5)]
+    copies = [items[2]] * 50
+    inside = [f"{words(300 + i, 7 + i)} {items[2]} {words(400 + i, 12)}" for i in range(50)]
+    others = [words(500 + i, 40) for i in range(200)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = decontamination.find_leaks(frame(spark, [*copies, *inside, *others]), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, 2) for i in range(100)]
+    assert all(r.common == 1 and 0 < r.cosine < 1.001 for r in found)
+
+
 @pytest.mark.parametrize("pair", [("abcde", "ace"), ("aab", "ba"), ("xyz", ""), ("abab", "baba")])
 def test_common_subsequence(pair):
     a, b = ([x.encode() for x in text] for text in pair)
