@@ -1,9 +1,9 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and an exact check.
 
-A text is a set of five-word shingles, weighted by how often they occur. Each shingle is a Poisson
-process whose rate is its weight; its arrivals fall on random registers, and every register keeps
-the shingle that arrives first. Two texts agree in a register with the probability Jaccard
-similarity of their shingles. Texts that agree in all registers of a band share a bucket. They are
+A text is the set of its distinct five-word shingles. Each shingle is a Poisson process, all of the
+same rate; its arrivals fall on random registers, and every register keeps the shingle that arrives
+first. Two texts agree in a register with a probability equal to the Jaccard similarity of their
+sets, the measure that the exact check uses too. Texts that agree in all registers of a band share a bucket. They are
 compared exactly, first with a few hubs of the bucket and then, where that leaves it in several
 classes, across these; linked texts form classes.
 """
@@ -52,22 +52,21 @@ def shingles(text: str) -> np.ndarray:
     return total
 
 
-def signature(elements: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The shingle that arrives first in each register; zeros for a text without words."""
+def signature(elements: np.ndarray) -> np.ndarray:
+    """Of distinct shingles, the one that arrives first in each register; zeros without any."""
     first, winner = np.full(REGISTERS, np.inf), np.zeros(REGISTERS, np.uint64)
-    # Repetition counts, but a line repeated a hundred times must not outweigh the text.
-    pace, time, step = 1 / (1 + np.log(counts)), np.zeros(len(elements)), 0
+    time, step = np.zeros(len(elements)), 0
     while len(elements):
         step += 1
         random = _mix(elements + np.uint64(step * int(_ODD) % 2**64))
-        time = time - pace * np.log(((random >> np.uint64(11)).astype(float) + 1) / 2**53)
+        time = time - np.log(((random >> np.uint64(11)).astype(float) + 1) / 2**53)
         register = (random & np.uint64(0x7FF)).astype(np.int64) * REGISTERS >> 11
         np.minimum.at(first, register, time)
         won = first[register] == time
         winner[register[won]] = elements[won]
         # An element that is later than every register's first can change nothing any more.
         going = time < first.max()
-        elements, pace, time = elements[going], pace[going], time[going]
+        elements, time = elements[going], time[going]
     return winner
 
 
@@ -106,13 +105,13 @@ def band_hashes(texts: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         place = (np.arange(REGISTERS, dtype=np.uint64) * _ODD).reshape(BANDS, -1)
         for batch in batches:
-            sets = [np.unique(shingles(x), return_counts=True) for x in batch.text]
-            signs = [signature(*x) for x in sets]
+            sets = [np.unique(shingles(x)) for x in batch.text]
+            signs = [signature(x) for x in sets]
             bands = [_mix(_mix(x.reshape(BANDS, -1)) + place).sum(axis=1, dtype=np.uint64) for x in signs]
             yield pd.DataFrame(
                 {
                     "key": batch.key,
-                    "n": [len(x) for x, _ in sets],
+                    "n": [len(x) for x in sets],
                     "bits": [register_bits(x) for x in signs],
                     "bands": [x.view(np.int64) for x in bands],
                 }

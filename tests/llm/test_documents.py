@@ -154,6 +154,16 @@ def test_near_duplicate_classes_equal_brute_force(spark):
     assert found == {i: root(i) for i in range(len(texts))}
 
 
+def test_copies_with_a_line_repeated_a_hundred_times_share_a_class(spark):
+    texts = []
+    for i in range(40):
+        text, line = words(600 + i, 150), words(700 + i, 25)
+        texts += [text, "\n".join([text, *[line] * 100])]
+    assert near_duplicates.similarity(*texts[:2]) >= near_duplicates.SIMILAR
+    found = near_duplicates.classes_by_id(frame(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_reworded_benchmark_items_are_found(spark):
     items = [words(100 + i, 30) for i in range(20)]
     reworded = items[3].split()
