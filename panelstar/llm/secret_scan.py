@@ -1,7 +1,8 @@
 """Secrets in documents: all rules are scanned in one pass over the bytes.
 
 A combined automaton reads every line once and tells whether any rule may match in it. Few lines
-are left; there, each rule's own expression checks the length and gives the exact spans.
+are left; there, each rule's own expression checks the length and gives the exact spans. A private
+key goes on over the lines after the one that was found.
 """
 
 from __future__ import annotations
@@ -18,14 +19,28 @@ from panelstar.llm.automaton import compile_rules, linked_rows
 
 
 class Rule(NamedTuple):
-    """A secret is `head`, then at least `least` characters of the class `body`."""
+    """A secret is `head`, then at least `least` characters of the class `body`.
+
+    What `rest` matches right after them belongs to it too, also on further lines.
+    """
 
     kind: str
     head: str
     body: str
     least: int
-
-
+    rest: str = ""
+
+
+#: What may stand between the lines of a key: white space, quoting, comment marks, escaped line ends.
+_BETWEEN = r"""(?:[\s>#*/|"'`+,;]|\\[nrt]|\\)*+"""
+#: A private key after its first line: all up to its end line or, if that is missing, its header
+#: fields and base64 lines, of which the last may be short.
+KEY_REST = (
+    r"(?s:(?:(?!-----BEGIN ).)*?-----END [A-Z ]*PRIVATE KEY-*)"
+    rf"|(?:{_BETWEEN}(?:(?:Proc-Type|DEK-Info):[^\n\\]*|[A-Za-z0-9+/=]{{16,}}))+"
+    rf"(?:{_BETWEEN}[A-Za-z0-9+/]+=*(?=[\s\"'`,;\\]*(?:\n|\\n|\Z)))?"
+    r"|"
+)
 RULES = (
     Rule(
         "assign",
@@ -38,7 +53,7 @@ RULES = (
     Rule("forge", "gh[oprsu]_", "[A-Za-z0-9]", 36),
     Rule("chat", "xox[abprs]-", "[A-Za-z0-9-]", 10),
     Rule("signed", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.", "[A-Za-z0-9_-]", 16),
-    Rule("private", "-----BEGIN [A-Z ]*PRIVATE KEY", "-", 5),
+    Rule("private", "-----BEGIN [A-Z ]*PRIVATE KEY", "-", 5, KEY_REST),
 )
 #: The automaton asks for so many body characters at most; counting to 36 for several rules at
 #: once would multiply its states. The rest of a run is counted where it stops.
@@ -53,7 +68,7 @@ class Scanner:
         self.start, self.hit = linked_rows(table)
         self.rules = [
             # (?a) keeps "either case" to ASCII letters.
-            (x.kind, x.least, re.compile(f"(?a){x.head}({x.body}+)"))
+            (x.kind, x.least, re.compile(f"(?a){x.head}({x.body}+)"), re.compile(x.rest))
             for x in rules
         ]
 
@@ -65,10 +80,11 @@ class Scanner:
             for byte in line.encode("utf-8", "surrogatepass"):
                 state = state[byte]
             if state is self.hit:
-                for order, (kind, least, expression) in enumerate(self.rules):
+                for order, (kind, least, expression, rest) in enumerate(self.rules):
                     for match in expression.finditer(line):
                         if match.end(1) - match.start(1) >= least:
-                            found.append((offset + match.start(), order, kind, offset + match.end()))
+                            end = rest.match(text, offset + match.end()).end()
+                            found.append((offset + match.start(), order, kind, end))
             offset += len(line) + 1
         return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
@@ -77,7 +93,7 @@ def _scan(text: Column, rules: tuple[Rule, ...], returns: str, make) -> Column:
     """`make(text, spans)` of each text; a null text counts as empty."""
     table = compile_rules(f"{x.head}{x.body}{{{min(x.least, COUNTED)},}}" for x in rules)
     if (table[:, ord("\n")] > 1).any():
-        raise ValueError("a rule may not match across lines")
+        raise ValueError("only the rest of a rule may match across lines")
 
     @F.pandas_udf(returns)
     def scan(texts: pd.Series) -> pd.Series:

@@ -112,6 +112,29 @@ def test_secrets_equal_plain_expressions(spark):
         assert [tuple(x) for x in r.s] == [(k, a, b) for a, _, k, b in sorted(expected)]
 
 
+def test_no_line_of_a_private_key_is_left(spark):
+    # Invented keys: random letters in the shape of real ones.
+    lines = ["".join(random.Random(i).choices("ABCDwxyz0189+/", k=64)) for i in range(5)] + ["Qx7+Ab=="]
+    first, last = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B", ""]
+    keys = [
+        "\n".join([first, *lines, last]),
+        "\r\n".join([first, *fields, *lines, last]),
+        "\\n".join([first, *lines, last]),
+        "\n  > ".join([first, *lines, last]),
+        "\n".join([first, *lines]),
+        "\n".join([first, *fields, *lines]),
+        "\\n".join([first, *lines]),
+        first,
+    ]
+    texts = [f"é before\n{x}\nAnd after, in words.\n" for x in keys]
+    texts.append("\n".join([keys[4], "Between them.", keys[0], "End"]))
+    found = frame(spark, texts).select("doc_id", secret_scan.redacted(F.col("text")).alias("text")).collect()
+    for r in found[:-1]:
+        assert r.text == "é before\n[secret]\nAnd after, in words.\n"
+    assert found[-1].text == "[secret]\nBetween them.\n[secret]\nEnd"
+
+
 def test_license_phrases_and_notices(spark):
     notice = next(x for x in license_scan.NOTICES if "redistribution" in x)
     texts = [*ODD, "the MIT\nLicense, and mit license", words(5, 200) + " " + notice.replace("forms", "shape"), "license mit"]
