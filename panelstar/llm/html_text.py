@@ -86,6 +86,11 @@ _HINT = re.compile(
     r"|widgets?)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names that tell what a page has or what state it is in, not what the element is.
+_STATE = re.compile(
+    r"(?:\S*[_-])?(?:has|no|with|without)[_-]\S+|\S+[_-](?:open|opened|closed|enabled|disabled|on|off)(?!\S)",
+    re.IGNORECASE,
+)
 
 
 class Block(NamedTuple):
@@ -102,7 +107,9 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, str]] = []  # block elements: tag, what they stand for
+        self.open: list[list[str]] = []  # block elements: tag, what they stand for
+        self.around: list[list[list[str]]] = []  # of each block: the open elements with a hint
+        self.told = False  # whether an article has had running text
         self.parts: list[str] = []
         self.linked: list[str] = []
         self.in_link = False
@@ -113,12 +120,15 @@ class _Blocks(HTMLParser):
             kinds = {kind for _, kind in self.open}
             linked = sum(len(x.split()) for x in self.linked)
             tag = self.open[-1][0] if self.open else ""
+            heading = bool(re.fullmatch("h[1-6]", tag))
+            self.told |= "article" in kinds and not heading and not kinds & {"furniture", "hinted"}
+            self.around.append([x for x in self.open if x[1] == "hinted"])
             self.blocks.append(
                 Block(
                     text,
                     "furniture" in kinds,
                     "article" in kinds,
-                    bool(re.fullmatch("h[1-6]", tag)),
+                    heading,
                     min(1.0, linked / len(text.split())),
                 )
             )
@@ -138,16 +148,30 @@ class _Blocks(HTMLParser):
         if self.open and self.open[-1][0] == "p":
             self.open.pop()  # a block ends an open paragraph
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+        hinted = _HINT.search(_STATE.sub(" ", names))
         in_article = any(kind == "article" for _, kind in self.open)
         kind = ""
         if tag in _UNSEEN:
             kind = "unseen"
         elif tag in ("article", "main"):
             kind = "article"
-        elif tag in _FURNITURE and not (tag == "header" and in_article) or _HINT.search(names):
+            if not self.told and (tag == "main" or not hinted):
+                self.cancel_hints()
+        elif tag in _FURNITURE and not (tag == "header" and in_article):
             kind = "furniture"
+        elif hinted:
+            kind = "hinted"
         if tag not in ("html", "body"):
-            self.open.append((tag, kind))
+            self.open.append([tag, kind])
+
+    def cancel_hints(self) -> None:
+        """What is around the page's main article is no furniture, whatever its name.
+
+        Later articles may be teasers or comments, and so may those with a hint of their own.
+        """
+        for element in self.open:
+            if element[1] == "hinted":
+                element[1] = ""
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -177,7 +201,11 @@ def page_blocks(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.flush()
-    return parser.blocks
+    # A hint may have been cancelled after the block.
+    return [
+        x._replace(furniture=x.furniture or any(kind == "hinted" for _, kind in around))
+        for x, around in zip(parser.blocks, parser.around, strict=True)
+    ]
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:

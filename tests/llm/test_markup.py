@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pytest
 
 from panelstar.llm import chat, html_text
 
@@ -24,6 +25,28 @@ def test_main_text_without_furniture():
     assert html_text.extract_text(None, tree()) == html_text.extract_text("<p>", tree()) == ""
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content has-sidebar'><article>{}</article></div>",
+        "<article><div class='content has-sidebar'>{}</div></article>",
+        "<div class='no-sidebar'><article><div class='comments-open page-with-menu'>{}</div></article></div>",
+        "<div class='content-sidebar-wrap'><main>{}</main></div>",
+        "<main><h1></h1><div id='sidebar-layout'><article>{}</article></div></main>",
+    ],
+)
+def test_wrappers_named_after_furniture_keep_the_article(page):
+    article = f"<h1>Title</h1><p>{LONG}</p><div class='share'>{LONG}</div><p>{LONG} too</p>"
+    more = f"<div class='comments'><article class='comment'>{LONG}</article></div>"
+    more += f"<div class='related'><article>{LONG}</article></div><div class='sidebar has-menu'>{LONG}</div>"
+    assert html_text.extract_text(page.format(article) + more, tree()) == f"Title\n\n{LONG}\n\n{LONG} too"
+
+
+def test_text_before_the_article_in_its_wrapper_is_kept():
+    page = f"<div class='sidebar-layout'><h1>Title</h1><p>{LONG}</p><article><p>{LONG}</p></article></div>"
+    assert html_text.extract_text(page, tree()) == f"Title\n\n{LONG}\n\n{LONG}"
+
+
 def test_chat_is_read_back(spark):
     odd = "\\### Assistant: </turn> ok\n"
     rows = [
