@@ -77,6 +77,8 @@ _INLINE = frozenset(
     " strike strong sub sup time tt u var wbr br img".split()
 )
 _UNSEEN = frozenset("head script style title template noscript button select textarea svg iframe".split())
+#: What may stand in a head. Anything else ends it, since its end tag may be left out.
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
 _FURNITURE = frozenset("nav footer aside form menu dialog header".split())
 #: Parts of class names, ids and roles that page furniture goes by.
 _HINT = re.compile(
@@ -134,7 +136,13 @@ class _Blocks(HTMLParser):
             )
         self.parts, self.linked = [], []
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self.end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag == "a":
@@ -188,6 +196,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if any(kind == "unseen" for _, kind in self.open):
             return
         self.parts.append(data)

@@ -42,6 +42,12 @@ def test_wrappers_named_after_furniture_keep_the_article(page):
     assert html_text.extract_text(page.format(article) + more, tree()) == f"Title\n\n{LONG}\n\n{LONG} too"
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<script>'<p>'</script><body class=a>", "<a>Home</a>"])
+def test_a_head_without_end_tag_hides_no_text(start):
+    page = f"<html><head><meta charset=utf-8><title>t</title><style>p {{}}</style>{start}<p>{LONG}</p>"
+    assert html_text.extract_text(page, tree()) == LONG
+
+
 def test_text_before_the_article_in_its_wrapper_is_kept():
     page = f"<div class='sidebar-layout'><h1>Title</h1><p>{LONG}</p><article><p>{LONG}</p></article></div>"
     assert html_text.extract_text(page, tree()) == f"Title\n\n{LONG}\n\n{LONG}"
