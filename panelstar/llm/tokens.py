@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 import re
 from collections.abc import Iterable
@@ -20,7 +21,10 @@ REMEMBERED = 500_000
 
 
 def vocabulary_path(folder: str | None = None) -> str:
-    """The vocabulary's rank file in `folder`, by default the one that TOKENIZER_DIR names."""
+    """The vocabulary's rank file in `folder`, by default the one that TOKENIZER_DIR names.
+
+    The JSON file of the same name beside it lists the added tokens.
+    """
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
@@ -31,6 +35,9 @@ class ByteTokens(dict):
     characters, so a text's ids are those of its pieces " word", one after the other. Words
     repeat, so each is encoded once and then looked up. Texts with runs of spaces are encoded
     whole. Either way the ids equal those of the whole text.
+
+    Added tokens such as an end-of-text mark have one id wherever they stand in a text, and the
+    text before and after them is encoded by itself.
     """
 
     def __init__(self, path: str) -> None:
@@ -40,6 +47,13 @@ class ByteTokens(dict):
         self.encoding = tiktoken.Encoding(
             "byte_bpe", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={}
         )
+        with open(path.removesuffix(".tiktoken") + ".json", encoding="utf-8") as file:
+            added = json.load(file)["added_tokens"]
+        if any(x[rule] for x in added for rule in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("added tokens that depend on the text around them are not supported")
+        self.added = {x["content"]: np.array([x["id"]], "<u4").tobytes() for x in added}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.at_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def whole(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
@@ -51,6 +65,11 @@ class ByteTokens(dict):
         return found
 
     def encode(self, text: str) -> bytes:
+        # Every second part is an added token.
+        parts = self.at_added.split(text)
+        return b"".join(self.added[x] if i % 2 else self.between_added(x) for i, x in enumerate(parts))
+
+    def between_added(self, text: str) -> bytes:
         if _RUN.search(text):
             return self.whole(text)
         first, *rest = text.split(" ")
@@ -59,8 +78,9 @@ class ByteTokens(dict):
     @functools.cached_property
     def byte_lengths(self) -> np.ndarray:
         """Bytes of text that each id stands for."""
-        lengths = np.zeros(max(self.ranks.values()) + 1, np.int64)
-        lengths[list(self.ranks.values())] = [len(x) for x in self.ranks]
+        tokens = self.ranks | {x.encode(): int.from_bytes(i, "little") for x, i in self.added.items()}
+        lengths = np.zeros(max(tokens.values()) + 1, np.int64)
+        lengths[list(tokens.values())] = [len(x) for x in tokens]
         return lengths
 
 

@@ -39,8 +39,8 @@ def frame(spark, texts, more="", values=()):
 def test_ids_equal_those_of_the_tokenizers_library():
     path = vocabulary_path()
     whole = Tokenizer.from_file(path.replace(".tiktoken", ".json"))
-    whole.encode_special_tokens = True
-    texts = [*ODD, words(1, 300)]
+    mark = "<|endoftext|>"
+    texts = [*ODD, words(1, 300), f"end {mark} next", f"{mark}{mark} a  {mark}\n b {mark} ", f"<|{mark}|> é{mark[:-1]}"]
     for text, ids in zip(texts, encode_all(texts, path), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
@@ -87,6 +87,11 @@ def test_section_tokens_add_up(spark):
     assert [total[i] for i in range(len(ODD))] == [len(x) // 4 for x in encode_all(ODD, vocabulary_path())]
 
 
+def test_an_added_token_counts_once_in_its_section(spark):
+    rows = token_counts.section_token_counts(frame(spark, ["a\n<|endoftext|>\nb"])).collect()
+    assert [r.n_tokens for r in sorted(rows, key=lambda r: r.section)] == [2, 2, 1]
+
+
 def test_crossing_tokens_follow_the_rule():
     ends, bounds = np.array([2, 5, 6]), np.array([3, 6])
     assert token_counts.attribute_tokens(ends, bounds, "starts")[0].tolist() == [2, 1]
