@@ -214,6 +214,15 @@ def test_an_item_in_a_third_of_all_documents_is_found(spark):
     assert all(r.common == 1 and 0 < r.cosine < 1.001 for r in found)
 
 
+def test_a_place_with_the_answer_counts_beside_a_longer_one_without(spark):
+    item = words(800, 20).split()
+    without, answered = item[:14], item[:8] + item[15:]
+    text = " ".join([*without, words(801, 150), *answered, words(802, 60)])
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id bigint, text string")
+    found = decontamination.find_leaks(frame(spark, [text, " ".join(without)]), benchmark).collect()
+    assert [(r.doc_id, r.common, r.answer) for r in found] == [(0, 0.65, 1.0)]
+
+
 @pytest.mark.parametrize("pair", [("abcde", "ace"), ("aab", "ba"), ("xyz", ""), ("abab", "baba")])
 def test_common_subsequence(pair):
     a, b = ([x.encode() for x in text] for text in pair)
