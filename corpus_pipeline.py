@@ -38,7 +38,10 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, source_dir: str
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     leaks = find_leaks(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    leaking = leaks.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_leaking")).distinct()
+    same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_leaking"))
+    keyed = docs.withColumn("_key", text_key(F.col("text")))
+    return keyed.join(leaking, same, "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

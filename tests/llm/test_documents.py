@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from panelstar.llm import (
     decontamination,
     license_scan,
@@ -223,6 +224,15 @@ def test_a_place_with_the_answer_counts_beside_a_longer_one_without(spark):
     assert [(r.doc_id, r.common, r.answer) for r in found] == [(0, 0.65, 1.0)]
 
 
+def test_leaking_documents_go_whatever_their_id(spark, scratch):
+    item, clean = words(900, 30), [words(901, 60), words(902, 60)]
+    spark.createDataFrame([(0, item)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, f"{item} end"), (None, clean[0]), (1, f"start {item}"), (1, clean[1]), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch).collect()
+    assert {tuple(r) for r in left} == {(None, clean[0]), (1, clean[1]), (2, None)}
+
+
 @pytest.mark.parametrize("pair", [("abcde", "ace"), ("aab", "ba"), ("xyz", ""), ("abab", "baba")])
 def test_common_subsequence(pair):
     a, b = ([x.encode() for x in text] for text in pair)
