@@ -45,6 +45,11 @@ def _spark_type(dtype: str) -> str:
     return "string" if dtype.upper().startswith("VARCHAR") else dtype.lower()
 
 
+def plain_columns(table: str) -> str:
+    """The columns of ``table`` as DDL, with texts of any length."""
+    return ", ".join(f"{n} {_spark_type(t)}" for n, t in _ddl_columns(TABLE_DDL[table]))
+
+
 def with_declared_types(df: DataFrame, table: str) -> DataFrame:
     """Columns of ``table`` in declared order, cast to their declared types."""
     return df.select(
@@ -135,6 +140,15 @@ def build_and_store(spark: SparkSession, star: Star, root: str) -> Star:
     return store_star(spark, star, f"{root}/star")
 
 
+def replace_table(spark: SparkSession, db: str, table: str, ddl: str, rows: DataFrame) -> None:
+    """Declare a catalog table anew over its folder in the database and replace its rows."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    root = spark.catalog.getDatabase(db).locationUri.rstrip("/")
+    spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{table}`")
+    spark.sql(f"CREATE TABLE `{db}`.`{table}` ({ddl}) USING parquet LOCATION '{root}/{table}'")
+    rows.write.insertInto(f"`{db}`.`{table}`", overwrite=True)
+
+
 def load_warehouse(spark: SparkSession, star: Star, db: str) -> DataFrame:
     """Full refresh of the catalog tables; the fact only when it passes the checks.
 
@@ -144,19 +158,12 @@ def load_warehouse(spark: SparkSession, star: Star, db: str) -> DataFrame:
     then the fact; a refused fact leaves an empty table, not old rows.
     Returns ``table_name, rows_loaded``.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-    root = spark.catalog.getDatabase(db).locationUri.rstrip("/")
     valid = fact_is_valid(star)
     for table in ("dim_time", "dim_location", "dim_religion", "fact"):
-        spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{table}`")
-        spark.sql(
-            f"CREATE TABLE `{db}`.`{table}` ({TABLE_DDL[table]}) USING parquet"
-            f" LOCATION '{root}/{table}'"
-        )
         rows = with_declared_types(star.tables()[table], table)
         if table == "fact" and not valid:
             rows = rows.where("false")
-        rows.write.insertInto(f"`{db}`.`{table}`", overwrite=True)
+        replace_table(spark, db, table, TABLE_DDL[table], rows)
     counts = [(t, spark.table(f"`{db}`.`{t}`").count()) for t in STAR_TABLES]
     return spark.createDataFrame(counts, "table_name string, rows_loaded bigint")
 

@@ -75,7 +75,8 @@ def parse_tasks(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def _usable(pages: DataFrame) -> Column:
+def usable() -> Column:
+    """Whether a fetch brought a page."""
     return (
         (F.col("http_status") == 200)
         & F.col("html").isNotNull()
@@ -91,13 +92,13 @@ def latest_fetches(pages: DataFrame, with_html: bool = False) -> DataFrame:
     forwards at most one candidate per URL to the shuffle, however often a
     URL was fetched.
     """
-    usable = _usable(pages)
+    is_usable = usable()
     picked = ["page_id", "fetched_at"] + (["html"] if with_html else [])
     agg = pages.groupBy("url").agg(
         F.count(F.lit(1)).alias("fetches"),
-        F.count_if(usable).alias("usable_fetches"),
+        F.count_if(is_usable).alias("usable_fetches"),
         F.max_by(
-            F.struct(*picked), F.when(usable, F.struct("fetched_at", "page_id"))
+            F.struct(*picked), F.when(is_usable, F.struct("fetched_at", "page_id"))
         ).alias("_pick"),
     )
     out = agg.filter(F.col("usable_fetches") > 0).select(

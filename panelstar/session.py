@@ -57,7 +57,7 @@ def code_key() -> str:
     """Changes with the code that derives stored tables."""
     package = resources.files("panelstar")
     found = hashlib.sha256()
-    for part in ("functions", "operators", "plans", "sources"):
+    for part in ("functions", "operators", "plans", "sources", "streaming"):
         for module in sorted(package.joinpath(part).iterdir(), key=lambda x: x.name):
             if module.name.endswith(".py"):
                 found.update(module.read_bytes())

@@ -1,36 +1,37 @@
 """Keep the population history current while crawled pages arrive.
 
 The crawl log is read with Structured Streaming.  Each micro-batch is merged
-into four stored state tables with ``foreachBatch``:
+into stored state tables with ``foreachBatch``:
 
 ``fetches``     latest usable fetch per URL (id and time)
 ``link_rows``   every link listing of the parsed index pages, per index URL
 ``area_rows``   typed history rows of every parsed page, per URL
 ``history``     the population history, per area name
+``links``       the page of each area name that the history was made from
 
-A page is parsed only when its chosen fetch changes, and each table is
-upserted by rewriting only the hash buckets that hold changed keys (dynamic
-partition overwrite).  A touched bucket keeps a marker row, so a bucket
-whose rows all disappear is still rewritten.  Every step is a deterministic
-"newest wins" merge.  The fetches are stored last: until then a replayed
-micro-batch finds the same pages changed and redoes every step, so a stop
+A page is parsed only when its chosen fetch changes, and only the rows of
+changed keys are replaced, each table as a whole or not at all (see
+``KeyedTable``).  Every step is a deterministic "newest wins" merge.  The
+links and the fetches are stored last: until then a replayed micro-batch
+finds the same pages and areas changed and redoes every step, so a stop
 between two steps neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelstar.functions.text import to_whole
 from panelstar.operators.webtables import extract_page_nodes
 from panelstar.plans import scrape
 from panelstar.plans.scrape import DEFAULT_SITE, HISTORY_COLUMNS, SiteLayout
-from panelstar.functions.text import to_whole
 from panelstar.session import cut_lineage, output_root
+from panelstar.sources.keyed import KeyedTable
 
 PAGES_SCHEMA = T.StructType(
     [
@@ -54,97 +55,39 @@ HISTORY_TABLE_COLUMNS = (
 )
 
 
-def _bucket(col: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+class HistoryStreamState:
+    """The stored state tables under one folder."""
 
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16, site: SiteLayout = DEFAULT_SITE):
+        self.site = site
 
-def _schema(ddl: str) -> T.StructType:
-    fields = [T.StructField("_b", T.IntegerType()), T.StructField("_live", T.BooleanType())]
-    parsed = T._parse_datatype_string(ddl)
-    return T.StructType(list(parsed.fields) + fields)
+        def table(name: str, columns: str, key: str) -> KeyedTable:
+            return KeyedTable(spark, f"{root.rstrip('/')}/{name}", columns, key, buckets)
 
+        self.fetches = table("fetches", FETCH_COLUMNS, "url")
+        self.link_rows = table("link_rows", LINK_COLUMNS, "src")
+        self.area_rows = table("area_rows", AREA_COLUMNS, "url")
+        self.history = table("history", HISTORY_TABLE_COLUMNS, "country")
+        self.links = table("links", "country string, url string", "country")
 
-def _read_state(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Live rows of a state table, or an empty table before the first write."""
-    schema = _schema(ddl)
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        df = spark.createDataFrame([], schema)
-    return df
+    def read_history(self) -> DataFrame:
+        return self.history.read().select(*HISTORY_COLUMNS)
 
 
-def _upsert(
-    spark: SparkSession,
-    path: str,
-    ddl: str,
-    new_rows: DataFrame,
-    changed: DataFrame,
-    key: str,
-    buckets: int,
+def merge_batch(
+    batch: DataFrame, state: HistoryStreamState, on_change: Callable[[DataFrame], None] | None = None
 ) -> None:
-    """Replace the rows of the ``changed`` keys by ``new_rows``, rewriting touched buckets only."""
-    fields = T._parse_datatype_string(ddl).fields
-    cols = [f.name for f in fields]
-    changed = changed.select(key).distinct().withColumn("_b", _bucket(F.col(key), buckets))
-    touched = changed.select("_b").distinct()
-    old = (
-        _read_state(spark, path, ddl)
-        .filter(F.col("_live"))
-        .join(touched, "_b", "left_semi")
-        .join(changed.select(key), key, "left_anti")
-        .select(*cols, "_b")
-    )
-    fresh = new_rows.select(*cols).withColumn("_b", _bucket(F.col(key), buckets))
-    markers = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields], "_b")
-    merged = (
-        old.unionByName(fresh)
-        .withColumn("_live", F.lit(True))
-        .unionByName(markers.withColumn("_live", F.lit(False)))
-    )
-    # Materialise before overwriting the buckets the merge reads from.
-    merged = cut_lineage(merged)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_b")
-        .parquet(path)
-    )
-
+    """Merge one batch of crawled pages into the stored state tables.
 
-class HistoryStreamState:
-    """Paths of the stored state tables under one folder."""
-
-    def __init__(self, root: str, buckets: int = 16, site: SiteLayout = DEFAULT_SITE):
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-        self.site = site
-        self.fetches = f"{self.root}/fetches"
-        self.link_rows = f"{self.root}/link_rows"
-        self.area_rows = f"{self.root}/area_rows"
-        self.history = f"{self.root}/history"
-        self.links = f"{self.root}/links"
-
-    def read_history(self, spark: SparkSession) -> DataFrame:
-        return (
-            _read_state(spark, self.history, HISTORY_TABLE_COLUMNS)
-            .filter(F.col("_live"))
-            .select(*HISTORY_COLUMNS)
-        )
-
-
-def merge_batch(batch: DataFrame, state: HistoryStreamState) -> None:
-    """Merge one micro-batch of crawled pages into the stored state tables."""
-    spark = batch.sparkSession
-    site, b = state.site, state.buckets
+    ``on_change`` is called with the area names (``country``) whose history was
+    replaced, before the batch counts as merged; it may be called again for
+    the same areas when a stopped batch is repeated.
+    """
+    site = state.site
     newest = scrape.latest_fetches(batch, with_html=True).select(
         "url", "page_id", "fetched_at", "html"
     )
-    stored = (
-        _read_state(spark, state.fetches, FETCH_COLUMNS)
-        .filter(F.col("_live"))
-        .select("url", F.col("page_id").alias("_sp"), F.col("fetched_at").alias("_sf"))
-    )
+    stored = state.fetches.read().select("url", F.col("page_id").alias("_sp"), F.col("fetched_at").alias("_sf"))
     newer = F.struct("fetched_at", "page_id") > F.struct("_sf", "_sp")
     changed = (
         newest.join(stored, "url", "left")
@@ -152,7 +95,7 @@ def merge_batch(batch: DataFrame, state: HistoryStreamState) -> None:
         .drop("_sp", "_sf")
     )
     changed = cut_lineage(changed)
-    if changed.limit(1).count() == 0:
+    if changed.isEmpty():
         return
     nodes = cut_lineage(extract_page_nodes(changed.select("url", "html")))
     is_index = F.col("url").startswith(site.index_prefix)
@@ -164,32 +107,29 @@ def merge_batch(batch: DataFrame, state: HistoryStreamState) -> None:
     )
     # A re-fetched index page replaces all of its earlier listings.
     listings = scrape.link_rows(index, site, carry=("src",))
-    changed_index = changed.filter(is_index).select(F.col("url").alias("src"))
-    _upsert(spark, state.link_rows, LINK_COLUMNS, listings, changed_index, "src", b)
+    state.link_rows.replace(listings, changed.filter(is_index).select(F.col("url").alias("src")))
 
     area = scrape.annotate_history(nodes.filter(~is_index), ("url",), site)
-    rows = scrape.history_from_nodes(area, keys=("url", "row_pos"))
-    _upsert(spark, state.area_rows, AREA_COLUMNS, rows, changed.filter(~is_index), "url", b)
-    _refresh_history(spark, state, changed.select("url"))
-    _upsert(spark, state.fetches, FETCH_COLUMNS, changed, changed, "url", b)
-
-
-def _refresh_history(spark: SparkSession, state: HistoryStreamState, changed_urls: DataFrame) -> None:
-    """Upsert the history of areas whose link moved or whose page changed."""
-    listings = _read_state(spark, state.link_rows, LINK_COLUMNS).filter(F.col("_live"))
-    links_now = cut_lineage(scrape.pick_last_links(listings))
-    try:
-        links_before = spark.read.parquet(state.links)
-    except AnalysisException:
-        links_before = spark.createDataFrame([], "country string, url string")
+    state.area_rows.replace(scrape.history_from_nodes(area, keys=("url", "row_pos")), changed.filter(~is_index))
+    _refresh_history(state, changed.select("url"), on_change)
+    state.fetches.replace(changed, changed)
+
+
+def _refresh_history(
+    state: HistoryStreamState, changed_urls: DataFrame, on_change: Callable[[DataFrame], None] | None
+) -> None:
+    """Replace the history of areas whose link moved or whose page changed."""
+    links_now = cut_lineage(scrape.pick_last_links(state.link_rows.read()))
+    links_before = state.links.read()
     moved = links_now.exceptAll(links_before).unionByName(links_before.exceptAll(links_now))
     via_page = links_now.join(changed_urls, "url", "left_semi")
     affected = moved.select("country").unionByName(via_page.select("country")).distinct()
     affected = cut_lineage(affected)
-    area = _read_state(spark, state.area_rows, AREA_COLUMNS).filter(F.col("_live")).drop("_b", "_live")
-    rows = links_now.join(affected, "country", "left_semi").join(area, "url")
-    _upsert(spark, state.history, HISTORY_TABLE_COLUMNS, rows, affected, "country", state.buckets)
-    links_now.write.mode("overwrite").parquet(state.links)
+    links = links_now.join(affected, "country", "left_semi")
+    state.history.replace(links.join(state.area_rows.read(), "url"), affected)
+    if on_change is not None:
+        on_change(affected)
+    state.links.replace(links, affected)
 
 
 def run_history_stream(
@@ -205,7 +145,7 @@ def run_history_stream(
     Runs until all currently available input is processed (``availableNow``);
     calling it again later processes only what arrived since.
     """
-    state = HistoryStreamState(state_root, buckets)
+    state = HistoryStreamState(spark, state_root, buckets)
     reader = spark.readStream.schema(PAGES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     if pages_path.rstrip("/").endswith(".parquet"):
         # A single landed file: watch it through a glob on its folder.
@@ -220,7 +160,7 @@ def run_history_stream(
         .start()
     )
     query.awaitTermination()
-    return state.read_history(spark)
+    return state.read_history()
 
 
 def history_stream(spark: SparkSession, source_dir: str) -> DataFrame:

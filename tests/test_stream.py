@@ -8,6 +8,7 @@ import time
 import pytest
 
 from panelstar.plans import scrape
+from panelstar.sources.keyed import KeyedTable
 from panelstar.streaming import history_stream
 from panelstar.streaming.history_stream import run_history_stream
 from tests.pages_fixture import SCHEMA, crawl_rows
@@ -43,22 +44,53 @@ def test_stream_matches_batch_after_restart(spark, scratch):
     assert _sorted(again) == _sorted(whole)
 
 
-@pytest.mark.parametrize("writes", [1, 3])
+@pytest.mark.parametrize("writes", [1, 3, 4])
 def test_batch_stopped_between_writes_is_made_up_for(spark, scratch, monkeypatch, writes):
     rows = crawl_rows()
     batch = spark.createDataFrame(rows, SCHEMA)
-    state = history_stream.HistoryStreamState(os.path.join(scratch, "state"), buckets=2)
-    upsert, done = history_stream._upsert, []
+    state = history_stream.HistoryStreamState(spark, os.path.join(scratch, "state"), buckets=2)
+    replace, done, told = KeyedTable.replace, [], []
 
-    def stopping(*args):
+    def stopping(table, *args):
         if len(done) == writes:
             raise RuntimeError("stopped")
-        upsert(*args)
-        done.append(args[1])
+        replace(table, *args)
+        done.append(table)
 
-    monkeypatch.setattr(history_stream, "_upsert", stopping)
+    def note(areas):
+        told.append({r.country for r in areas.collect()})
+
+    monkeypatch.setattr(KeyedTable, "replace", stopping)
     with pytest.raises(RuntimeError, match="stopped"):
-        history_stream.merge_batch(batch, state)
-    monkeypatch.setattr(history_stream, "_upsert", upsert)
-    history_stream.merge_batch(batch, state)
-    assert _sorted(state.read_history(spark).collect()) == _sorted(scrape.history(batch).collect())
+        history_stream.merge_batch(batch, state, note)
+    monkeypatch.setattr(KeyedTable, "replace", replace)
+    history_stream.merge_batch(batch, state, note)
+    assert _sorted(state.read_history().collect()) == _sorted(scrape.history(batch).collect())
+    assert told[-1] >= {"Alfa & Co", "Bravo"}
+    history_stream.merge_batch(batch, state, note)
+    assert len(told) == (2 if writes > 2 else 1)
+
+
+def test_keyed_table_replaces_keys_as_a_whole_or_not_at_all(spark, scratch, monkeypatch):
+    columns = "k string, v int"
+    table = KeyedTable(spark, f"{scratch}/table", columns, "k", buckets=2)
+
+    def frame(*rows):
+        return spark.createDataFrame(list(rows), columns)
+
+    assert table.read().count() == 0
+    table.replace(frame(("a", 1), ("a", 2), ("b", 3), ("c", 4)), frame(("a", 0), ("b", 0), ("c", 0)))
+    before = table.read()
+    table.replace(frame(("a", 5)), frame(("a", 0), ("c", 0), ("unknown", 0)))
+    assert _sorted(table.read().collect()) == [("a", 5), ("b", 3)]
+    # Whoever began to read earlier keeps the rows of that time.
+    assert before.count() == 4
+    # A stop after the rows are written, but before they count.
+    monkeypatch.setattr(spark, "createDataFrame", lambda *_: 1 / 0)
+    keys = before.select("k").distinct()
+    with pytest.raises(ZeroDivisionError):
+        table.replace(before, keys)
+    monkeypatch.undo()
+    assert _sorted(table.read().collect()) == [("a", 5), ("b", 3)]
+    table.replace(frame(), keys)
+    assert table.read().count() == 0
