@@ -165,7 +165,9 @@ def shards(chats: DataFrame, shard_turns: int) -> DataFrame:
     beyond = F.array(F.lag("last").over(by_shard), F.lead("first").over(by_shard))
     near = ends.select("shard", beyond.alias("beyond")).select("shard", F.explode("beyond").alias("row"))
     near = near.where("row is not null").select("shard", "row.*")
-    return dealt.withColumn("inside", F.lit(True)).unionByName(near.withColumn("inside", F.lit(False)))
+    both = dealt.withColumn("inside", F.lit(True)).unionByName(near.withColumn("inside", F.lit(False)))
+    # A given number of partitions stays: small ones would be put together, but take long in Python.
+    return both.repartition(count, "shard")
 
 
 def joined_parts(parts: DataFrame) -> DataFrame:
