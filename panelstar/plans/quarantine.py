@@ -32,7 +32,8 @@ def marked_facts(star: Star) -> DataFrame:
     same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
     marked = rows.join(repeated.withColumn("_repeated", F.lit(True)), same, "left").drop(*[f"_{k}" for k in keys])
     clear = F.col("_repeated").isNull() & (F.length("conflict_level") <= MAX_LEVEL_LENGTH)
-    for key, dimension in (("time_id", star.dim_time), ("location_id", star.dim_location), ("religion_id", star.dim_religion)):
+    dimensions = {"time_id": star.dim_time, "location_id": star.dim_location, "religion_id": star.dim_religion}
+    for key, dimension in dimensions.items():
         known = dimension.select(key).distinct().withColumn(f"_known_{key}", F.lit(True))
         marked = marked.join(known, key, "left")
         clear = clear & F.col(f"_known_{key}").isNotNull()
