@@ -23,7 +23,7 @@ from panelstar.llm.license_scan import words_of
 #: Terms of the queries that go to all tasks at once; more are searched for in blocks.
 TERMS_AT_ONCE = 500_000
 #: Stands for the id of documents without one, which come after all others.
-NO_ID = 2**63
+NO_ID = 2**63 - 1
 FOUND = "place int, item_id bigint, doc_id bigint, score bigint"
 
 
@@ -106,13 +106,13 @@ def best_documents(docs: DataFrame, items: list[tuple[int, int, list[bytes]]], w
         # The score that a document needs to enter each heap; equal ones may, by their id.
         least = np.ones(len(items), np.int64)
         for batch in batches:
-            for doc_id, text in zip(batch.doc_id, batch.text, strict=True):
+            for doc_id, text in zip(batch.doc_id.tolist(), batch.text, strict=True):
                 size, held, counts = term_counts(text, index.terms)
                 if not len(held):
                     continue
                 total = scores(size, held, counts, index, weights, corpus)
                 for i in np.flatnonzero(total >= least[: len(total)]).tolist():
-                    entry = int(total[i]), -NO_ID if pd.isna(doc_id) else -int(doc_id)
+                    entry = int(total[i]), -doc_id
                     if len(heaps[i]) < wanted:
                         heapq.heappush(heaps[i], entry)
                     else:
@@ -124,11 +124,11 @@ def best_documents(docs: DataFrame, items: list[tuple[int, int, list[bytes]]], w
             for item, heap in zip(items, heaps, strict=True)
             for score, order in heap
         ]
-        yield pd.DataFrame(rows, columns=["place", "item_id", "doc_id", "score"]).astype(
-            {"item_id": "Int64", "doc_id": "Int64"}
-        )
+        # As objects, since a missing id would turn the others into floats.
+        yield pd.DataFrame(rows, columns=["place", "item_id", "doc_id", "score"], dtype=object)
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInPandas(search, FOUND)
+    doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id")
+    return docs.select(doc_id, "text").mapInPandas(search, FOUND)
 
 
 def ranked_documents(docs: DataFrame, items: DataFrame, wanted: int = 20) -> DataFrame:
