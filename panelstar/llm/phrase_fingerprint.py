@@ -9,16 +9,24 @@ how much of their phrase sets is common.
 from __future__ import annotations
 
 import base64
-import functools
+import hashlib
 import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Hashes kept; texts with fewer phrases are compared exactly.
 KEPT = 128
+#: Stands for the id of rows without one.
+NO_ID = -(2**63)
+COMPARED = (
+    "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string,"
+    " near_edited double, near_next double"
+)
 
 
 def phrases(words: list[bytes]) -> set[int]:
@@ -33,12 +41,8 @@ def phrases(words: list[bytes]) -> set[int]:
     return known
 
 
-@functools.lru_cache(maxsize=8)
 def fingerprint(text: str) -> str:
-    """The least hashes of a text's phrases as base64; empty for a text without words.
-
-    The few latest texts are remembered, since neighbouring rows and columns often repeat one.
-    """
+    """The least hashes of a text's phrases as base64; empty for a text without words."""
     found = phrases(text.encode("utf-8", "surrogatepass").split())
     # A checksum's bits are linear in the text's; the multiplication mixes them.
     hashes = np.fromiter(found, np.uint64, len(found)) * np.uint64(0xD6E8FEB86659FD93)
@@ -56,22 +60,51 @@ def likeness(one: str, other: str) -> float:
     return len(common) / len(least)
 
 
-def text_fingerprint(*texts: Column) -> Column:
-    """An array with the fingerprint of each text column; a null text counts as empty."""
-
-    @F.pandas_udf("array<string>")
-    def make(*columns: pd.Series) -> pd.Series:
-        rows = zip(*columns, strict=True)
-        return pd.Series([[fingerprint(x or "") for x in row] for row in rows], dtype=object)
-
-    return make(*texts)
+def compared_in_order(docs: DataFrame, altered: Callable[[str, str], str]) -> DataFrame:
+    """``COMPARED``: each text's fingerprint, next to those of an altered version and of the next text.
 
+    ``altered`` makes the altered version from a text and the next one. Texts follow each other by
+    descending ``doc_id``, rows without one last; after the last comes the first. Rows of equal ids
+    follow by text. A null text counts as empty, and an empty table gives no rows.
 
-def fingerprint_likeness(one: Column, other: Column) -> Column:
-    """`likeness` of two fingerprint columns."""
-
-    @F.pandas_udf("double")
-    def compare(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series(map(likeness, a, b), dtype=float)
-
-    return compare(one, other)
+    The rows are dealt into ranges of ids, each of which also gets a copy of the row that follows its
+    last one, so a task needs no more than its own range, and reads each text once.
+    """
+    spark = docs.sparkSession
+    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("order")
+    rows = docs.select(order, F.coalesce("text", F.lit("")).alias("text"))
+    # Ids that are equal as doubles get the same range, so the ranges follow each other in any case.
+    near = rows.withColumn("near", F.col("order").cast("double"))
+    cuts = near.agg(F.percentile_approx("near", [i / parts for i in range(1, parts)])).first()[0]
+    splits = [-float("inf"), *sorted({*(cuts or []), 0.0}), float("inf")]
+    ranged = Bucketizer(splits=splits, inputCol="near", outputCol="range").transform(near).drop("near")
+    tops = ranged.groupBy("range").agg(F.max("order").alias("order")).orderBy("range").collect()
+    # The row after a range's last one is the first of the range below, or of the highest.
+    follows = [(below.order, at.range) for at, below in zip(tops, [tops[-1], *tops], strict=False)] if tops else []
+    copies = rows.join(F.broadcast(spark.createDataFrame(follows, "order bigint, range double")), "order")
+    both = ranged.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, mark = None, ""
+        for batch in batches:
+            found = []
+            for row in batch.itertuples(index=False):
+                follows = waiting is not None and waiting.range == row.range
+                if row.copy and not follows:
+                    continue
+                last, mark = mark, fingerprint(row.text)
+                if follows:
+                    found.append(compared(waiting.order, waiting.text, last, altered(waiting.text, row.text), mark))
+                waiting = None if row.copy else row
+            # As objects, since a missing id would turn the others into floats.
+            yield pd.DataFrame(found, columns=names, dtype=object)
+
+    def compared(order: int, text: str, own: str, other: str, following: str) -> tuple:
+        digest = hashlib.sha256(other.encode("utf-8", "surrogatepass")).hexdigest()
+        edited, doc_id = fingerprint(other), None if order == NO_ID else order
+        return doc_id, len(text), digest, own, edited, likeness(own, edited), likeness(own, following)
+
+    names = [x.split()[0] for x in COMPARED.split(", ")]
+    dealt = both.repartition("range").sortWithinPartitions("range", "copy", F.desc("order"), "text")
+    return dealt.mapInPandas(compare, COMPARED)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -160,6 +161,21 @@ def test_fingerprints_tell_edited_texts_from_others():
     assert phrase_fingerprint.likeness("", a) == 0
 
 
+@pytest.mark.parametrize("ids", [[], [7], [*range(30), 2**60, 2**60 + 1, -5, 3, 3, None]])
+def test_texts_are_compared_in_order(spark, ids):
+    rows = [(x, [*ODD, *(words(i, 50) for i in range(40))][i], i) for i, x in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, copy int").repartition(3)
+    got = phrase_fingerprint.compared_in_order(docs, lambda text, following: following[:5] + text)
+    ordered = sorted(((x, text or "") for x, text, _ in rows), key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))
+    want = []
+    for (x, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1], strict=True):
+        other = following[:5] + text
+        marks = [phrase_fingerprint.fingerprint(t) for t in (text, other, following)]
+        near = [phrase_fingerprint.likeness(marks[0], m) for m in marks[1:]]
+        want.append((x, len(text), hashlib.sha256(other.encode()).hexdigest(), *marks[:2], *near))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+
+
 def test_near_duplicate_classes_equal_brute_force(spark):
     texts = [*ODD, ""]
     for i in range(12):
