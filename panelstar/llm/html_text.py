@@ -35,6 +35,9 @@ LABELLED = (
     (0, 1, 0, 15, 0.0, 1, 1.0, 40, 0.0, 1),
     (0, 1, 0, 2, 1.0, 12, 0.5, 3, 1.0, 1),
     (0, 1, 1, 4, 0.0, 1, 1.0, 2, 1.0, 1),
+    (0, 1, 0, 5, 0.0, 5, 0.0, 70, 0.0, 1),
+    (0, 1, 0, 2, 0.0, 3, 0.0, 2, 0.0, 1),
+    (0, 1, 0, 6, 0.0, 8, 0.0, 6, 0.4, 1),
     # Pages without such a mark: long blocks, short ones between them, headings above them.
     (0, 0, 0, 80, 0.0, 7, 0.0, 55, 0.0, 1),
     (0, 0, 0, 55, 0.05, 80, 0.0, 35, 0.0, 1),
@@ -42,6 +45,10 @@ LABELLED = (
     (0, 0, 0, 24, 0.0, 35, 0.0, 40, 0.0, 1),
     (0, 0, 0, 6, 0.0, 60, 0.0, 50, 0.0, 1),
     (0, 0, 0, 3, 0.0, 40, 0.0, 64, 0.0, 1),
+    (0, 0, 0, 1, 0.0, 30, 0.0, 45, 0.0, 1),
+    (0, 0, 0, 2, 0.0, 25, 0.0, 3, 0.0, 1),
+    (0, 0, 0, 3, 0.0, 2, 0.0, 3, 0.0, 1),
+    (0, 0, 0, 2, 0.0, 4, 0.0, 35, 0.0, 1),
     (0, 0, 0, 70, 0.0, 50, 0.0, 2, 1.0, 1),
     (0, 0, 0, 21, 0.0, 45, 0.0, 1, 1.0, 1),
     (0, 0, 0, 48, 0.0, 1, 1.0, 1, 1.0, 1),
@@ -79,7 +86,9 @@ _INLINE = frozenset(
 _UNSEEN = frozenset("head script style title template noscript button select textarea svg iframe".split())
 #: What may stand in a head. Anything else ends it, since its end tag may be left out.
 _IN_HEAD = frozenset("base link meta noscript script style template title".split())
-_FURNITURE = frozenset("nav footer aside form menu dialog header".split())
+_FURNITURE = frozenset("nav footer aside menu dialog header".split())
+#: What ends a button that was left open.
+_ENDS_BUTTON = frozenset("article main section p h1 h2 h3 h4 h5 h6".split())
 #: Parts of class names, ids and roles that page furniture goes by.
 _HINT = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
@@ -153,7 +162,7 @@ class _Blocks(HTMLParser):
         self.in_link = False
         if tag in _VOID:
             return
-        if self.open and self.open[-1][0] == "p":
+        if self.open and (self.open[-1][0] == "p" or self.open[-1][0] == "button" and tag in _ENDS_BUTTON):
             self.open.pop()  # a block ends an open paragraph
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         hinted = _HINT.search(_STATE.sub(" ", names))
@@ -167,8 +176,10 @@ class _Blocks(HTMLParser):
                 self.cancel_hints()
         elif tag in _FURNITURE and not (tag == "header" and in_article):
             kind = "furniture"
-        elif hinted:
+        elif hinted or tag == "form":
             kind = "hinted"
+        if tag == "h1":
+            self.cancel_forms()
         if tag not in ("html", "body"):
             self.open.append([tag, kind])
 
@@ -181,8 +192,16 @@ class _Blocks(HTMLParser):
             if element[1] == "hinted":
                 element[1] = ""
 
+    def cancel_forms(self) -> None:
+        """A form around the page's main heading is no furniture: some frameworks put one around every page."""
+        for element in self.open:
+            if element[0] == "form":
+                element[1] = ""
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
+        # Of the elements that hide text, only drawings can end in their start tag.
+        if tag != "svg":
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":

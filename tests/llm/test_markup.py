@@ -48,6 +48,27 @@ def test_a_head_without_end_tag_hides_no_text(start):
     assert html_text.extract_text(page, tree()) == LONG
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form id='page'><nav>Menu</nav><article>{}</article></form>",
+        "<form id='page'><div><h1>Title</h1><p>{0}</p></div></form>",
+        "<article><svg class='icon'/>{}</article>",
+        "<div><button>Share<p>{}</p></div>",
+    ],
+)
+def test_no_element_around_or_before_the_article_hides_it(page):
+    search = "<form><input name=q><label>Search the site</label></form>"
+    text = html_text.extract_text(search + page.format(LONG), tree())
+    assert text.removeprefix("Title\n\n") == LONG
+
+
+def test_short_blocks_between_long_ones_are_kept():
+    blocks = [LONG, "Yes.", LONG, "salt", "two eggs", "some flour", LONG]
+    page = "<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul>" + "".join(f"<div>{x}</div>" for x in blocks)
+    assert html_text.extract_text(page, tree()) == "\n\n".join(blocks)
+
+
 def test_text_before_the_article_in_its_wrapper_is_kept():
     page = f"<div class='sidebar-layout'><h1>Title</h1><p>{LONG}</p><article><p>{LONG}</p></article></div>"
     assert html_text.extract_text(page, tree()) == f"Title\n\n{LONG}\n\n{LONG}"
