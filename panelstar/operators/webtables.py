@@ -191,8 +191,8 @@ class _PageScanner(HTMLParser):
             return
         if self.heading is not None:
             self.heading.append(data)
-        if self.open:
-            cell = self.open[-1].cell
+        # The text of a nested table is also text of the cells around it.
+        for cell in (table.cell for table in self.open):
             if cell is not None:
                 cell.parts.append(data)
                 if cell.in_link and cell.link_parts is not None:

@@ -26,10 +26,10 @@ def test_omitted_end_tags_entities_and_spaces():
     assert [n[1] for n in nodes if n[0] in ("table", "heading")] == [1, 2, 3]
 
 
-def test_nested_table_rows_belong_to_the_inner_table():
+def test_nested_table_rows_belong_to_the_inner_table_and_its_text_to_both():
     html = "<table><tr><td>a<table><tr><td>in</td></tr></table>b</td><td>c</td></tr></table>"
     rows = [(n[2], n[7]) for n in scan_page(html) if n[0] == "row"]
-    assert sorted(rows) == [(1, ["ab", "c"]), (2, ["in"])]
+    assert sorted(rows) == [(1, ["ainb", "c"]), (2, ["in"])]
 
 
 def test_links_sections_and_empty_pages():
