@@ -3,9 +3,12 @@
 A text is the set of its distinct five-word shingles. Each shingle is a Poisson process, all of the
 same rate; its arrivals fall on random registers, and every register keeps the shingle that arrives
 first. Two texts agree in a register with a probability equal to the Jaccard similarity of their
-sets, the measure that the exact check uses too. Texts that agree in all registers of a band share a bucket. They are
-compared exactly, first with a few hubs of the bucket and then, where that leaves it in several
-classes, across these; linked texts form classes.
+sets, the measure that the exact check uses too. Texts that agree in all registers of a band share a
+bucket. They are first compared with a few hubs of the bucket. Where that leaves a bucket in several
+classes, a set-similarity join finds the links between these: texts that are similar enough share one
+of their rarest shingles. Each text is compared with the most central one that it shares such a shingle
+with, and then with what is left in other classes, so even a large group of texts that are nearly
+similar takes few comparisons. Linked texts form classes.
 """
 
 from __future__ import annotations
@@ -28,9 +31,6 @@ HUBS = 3
 #: 25 bands of 5 registers miss a pair of similarity 0.8 once in 20,000 times.
 BANDS, BAND_REGISTERS = 25, 5
 REGISTERS = BANDS * BAND_REGISTERS
-#: Four bits of each register, 16 registers a number, tell how many registers two texts share. A
-#: pair of similarity 0.8 shares fewer than these once in 20,000 times, and is then not compared.
-LEAST_SHARED = 84
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -87,19 +87,10 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
-def register_bits(winner: np.ndarray) -> np.ndarray:
-    """The top four bits of every register, packed into signed 64-bit numbers."""
-    bits = np.zeros(-(-REGISTERS // 16) * 16, np.uint64)
-    bits[:REGISTERS] = _mix(winner) >> np.uint64(60)
-    places = np.arange(16, dtype=np.uint64) * np.uint64(4)
-    return (bits.reshape(-1, 16) << places).sum(axis=1, dtype=np.uint64).view(np.int64)
-
-
 def band_hashes(texts: DataFrame) -> DataFrame:
     """The sketch of each row of (``key``, ``text``).
 
-    ``n`` counts its distinct shingles, ``bits`` are its `register_bits`, and ``bands`` names the
-    bucket of each band.
+    ``n`` counts its distinct shingles, and ``bands`` names the bucket of each band.
     """
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -112,12 +103,11 @@ def band_hashes(texts: DataFrame) -> DataFrame:
                 {
                     "key": batch.key,
                     "n": [len(x) for x in sets],
-                    "bits": [register_bits(x) for x in signs],
                     "bands": [x.view(np.int64) for x in bands],
                 }
             )
 
-    return texts.mapInPandas(sketch, "key binary, n bigint, bits array<bigint>, bands array<bigint>")
+    return texts.mapInPandas(sketch, "key binary, n bigint, bands array<bigint>")
 
 
 def shared_buckets(bands: DataFrame) -> DataFrame:
@@ -138,50 +128,84 @@ def alike_in_size(one: str, other: str) -> Column:
     return F.least(one, other) >= F.greatest(one, other) * SIMILAR
 
 
-def shared_registers(one: str, other: str) -> Column:
-    """In how many registers two columns of `register_bits` agree."""
+def hub_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (``a`` < ``b``) to compare first: each text with the hubs of its `shared_buckets`."""
+    return _ordered(shared.where("hub != key").where(alike_in_size("n", "hub_n")))
 
-    def differing(a: Column, b: Column) -> Column:
-        x = a.bitwiseXOR(b)
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        return F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
 
-    parts = range(-(-REGISTERS // 16))
-    return REGISTERS - sum((differing(F.col(one)[i], F.col(other)[i]) for i in parts), F.lit(0))
+def between_classes(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """``key`` of the texts whose buckets hold several classes, by ``labels``."""
+    rows = cut_lineage(with_labels(shared.select("bucket", "key"), labels))
+    mixed = rows.groupBy("bucket").agg(F.min("label").alias("one"), F.max("label").alias("other"))
+    return rows.join(mixed.where("one != other"), "bucket").select("key").distinct()
 
 
-def hub_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs (``a`` < ``b``) to compare first: each text with the hubs of its `shared_buckets`."""
-    return _ordered(shared.where("hub != key").where(alike_in_size("n", "hub_n")))
+def rare_shingles(texts: DataFrame) -> DataFrame:
+    """``key``, ``n``, ``shingle`` and its ``rank`` for the shingles that a similar text must share one of.
 
+    A text's shingles are ranked from 0 by how many of the texts hold them, rarest first. A text that
+    shares only later ones has too few in common. Shingles of one text alone are counted, but left out.
+    """
 
-def pairs_between(shared: DataFrame, bands: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs (``a`` < ``b``) of texts that share a bucket but, by ``labels``, no class yet.
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [np.unique(shingles(x)).view(np.int64) for x in batch.text]
+            yield pd.DataFrame({"key": batch.key, "shingles": sets})
+
+    sets = texts.select("key", "text").mapInPandas(hashed, "key binary, shingles array<bigint>")
+    # Short numbers stand for the keys while the shingles are shuffled.
+    sets = cut_lineage(sets.withColumn("number", F.monotonically_increasing_id()))
+    rows = sets.select("number", F.explode("shingles").alias("shingle"))
+    held = rows.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    common = F.sort_array(F.collect_list(F.struct("texts", "shingle")))["shingle"]
+    ranked = rows.join(held, "shingle").groupBy("number").agg(common.alias("common"))
+    ranked = ranked.join(sets.select("number", "key", F.size("shingles").alias("n")), "number")
+    own = F.col("n") - F.size("common")
+    telling = F.col("n") - F.ceil(F.col("n") * SIMILAR - 1e-9).cast("int") + 1 - own
+    ranked = ranked.withColumn("own", own).where(telling > 0)
+    ranked = ranked.select("key", "n", "own", F.posexplode(F.slice("common", F.lit(1), telling)).alias("at", "shingle"))
+    return ranked.select("key", "n", "shingle", (F.col("own") + F.col("at")).alias("rank"))
+
+
+def central_pairs(rows: DataFrame) -> DataFrame:
+    """Pairs (``a`` < ``b``) of each text with the most central one that has a rare shingle in common with it.
+
+    ``rows`` are `rare_shingles` with the texts' ``label``. The most central text has the fewest
+    rarer shingles, as an original has among its edited copies.
+    """
+    hub = F.min(F.struct("rank", "key", "n", "label"))
+    hubs = rows.groupBy("shingle").agg(hub.alias("hub"))
+    hubs = hubs.select("shingle", *[F.col(f"hub.{x}").alias(f"hub_{x}") for x in ("rank", "key", "n", "label")])
+    return _able(rows.join(hubs, "shingle"))
+
+
+def pairs_between(rows: DataFrame) -> DataFrame:
+    """Pairs (``a`` < ``b``) of texts of different labels that may be similar; none of these is missing.
 
-    The texts outside a bucket's largest class meet all its texts of other classes, unless their
-    sketches rule out that they are similar. With the pairs of equal classes, these are all pairs
-    of the bucket, so no link depends on the choice of hubs.
+    ``rows`` are `rare_shingles` with the texts' ``label``. The texts outside a shingle's largest
+    class meet its texts of other classes, so the members of one class never meet each other.
     """
-    label = F.coalesce("label", "key").alias("label")
-    rows = shared.select("bucket", "key").join(labels, "key", "left").select("bucket", "key", label)
-    classes = rows.groupBy("bucket", "label").count()
-    largest = classes.groupBy("bucket").agg(
+    classes = rows.groupBy("shingle", "label").count()
+    largest = classes.groupBy("shingle").agg(
         F.max(F.struct("count", "label"))["label"].alias("largest"), F.count("*").alias("classes")
     )
-    mixed = rows.join(largest.where("classes > 1"), "bucket").drop("classes")
-    mixed = cut_lineage(mixed.join(bands.select("key", "n", "bits"), "key"))
-    outside = mixed.where("label != largest").select(
-        "bucket",
-        F.col("key").alias("hub"),
-        F.col("n").alias("hub_n"),
-        F.col("bits").alias("hub_bits"),
-        F.col("label").alias("hub_label"),
-    )
-    both = mixed.join(outside, "bucket").where("label != hub_label")
-    return _ordered(
-        both.where(alike_in_size("n", "hub_n")).where(shared_registers("bits", "hub_bits") >= LEAST_SHARED)
-    )
+    mixed = rows.join(largest.where("classes > 1"), "shingle")
+    outside = mixed.where("label != largest")
+    outside = outside.select("shingle", *[F.col(x).alias(f"hub_{x}") for x in ("rank", "key", "n", "label")])
+    return _able(mixed.join(outside, "shingle"))
+
+
+def _able(both: DataFrame) -> DataFrame:
+    """The pairs of different labels that can still have enough in common from their shingle on."""
+    left = F.least(F.col("n") - F.col("rank"), F.col("hub_n") - F.col("hub_rank"))
+    enough = left >= (F.col("n") + F.col("hub_n")) * (SIMILAR / (1 + SIMILAR)) - 1e-9
+    able = both.where("label != hub_label").where(alike_in_size("n", "hub_n") & enough)
+    return _ordered(able.withColumnRenamed("hub_key", "hub"))
+
+
+def with_labels(keys: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows with the ``label`` of their key's class; a key without links is its own."""
+    return keys.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -191,16 +215,13 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose texts are similar enough, by their exact similarity.
 
-    ``texts`` may hold a key more than once, and keys that no pair names.
+    ``texts`` has a row (``key``, ``text``) for each of them.
     """
 
     @F.pandas_udf("double")
     def compare(one: pd.Series, other: pd.Series) -> pd.Series:
         return pd.Series(map(similarity, one, other), dtype=float)
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    once = texts.join(involved, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
-    texts = cut_lineage(once)
     sides = [texts.select(F.col("key").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
     both = pairs.join(sides[1], "b").join(sides[0], "a")
     return both.where(compare("text_a", "text_b") >= SIMILAR).select("a", "b")
@@ -238,17 +259,24 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select("doc_id", text_key(F.col("text")).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     members = keyed.select("doc_id", "key")
-    texts = keyed.select("key", "text")
-    bands = band_hashes(texts.where("text != ''"))
+    texts = keyed.select("key", "text").where("text != ''")
     # Equal texts have equal sketches.
-    bands = cut_lineage(bands.groupBy("key").agg(*[F.first(x).alias(x) for x in ("n", "bits", "bands")]))
+    bands = cut_lineage(band_hashes(texts).groupBy("key").agg(F.first("n").alias("n"), F.first("bands").alias("bands")))
     shared = cut_lineage(shared_buckets(bands))
-    first = cut_lineage(hub_pairs(shared))
-    links = cut_lineage(linked(first, texts))
+    # Only texts that share a bucket are read again, and each once, however many copies it has.
+    found = cut_lineage(shared.select("key").distinct())
+    texts = cut_lineage(texts.join(found, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")))
+    links = cut_lineage(linked(hub_pairs(shared), texts))
     labels = components(links)
-    rest = cut_lineage(pairs_between(shared, bands, labels).join(first, ["a", "b"], "left_anti"))
+    rest = cut_lineage(between_classes(shared, labels))
     if not rest.isEmpty():
-        labels = components(links.union(linked(rest, texts)))
+        rare = cut_lineage(rare_shingles(texts.join(rest, "key")))
+        # Once texts are linked to the central ones, few are left to compare with each other.
+        for pairs in (central_pairs, pairs_between):
+            more = cut_lineage(linked(pairs(with_labels(rare, labels)), texts))
+            if not more.isEmpty():
+                links = links.union(more)
+                labels = components(links)
     label = F.coalesce("label", "key").alias("class_key")
     return members.join(labels, "key", "left").select("doc_id", "key", label)
 

@@ -291,3 +291,32 @@ def test_classes_of_many_edited_copies_equal_all_pairs(spark):
                 classes = [new if x == old else x for x in classes]
     found = near_duplicates.classes_by_id(frame(spark, texts)).collect()
     assert {r.doc_id: r.class_id for r in found} == dict(enumerate(classes))
+
+
+def test_only_a_few_texts_of_a_group_that_is_nearly_similar_are_compared(spark):
+    original = words(1, 150).split()
+    rng, texts = random.Random(2), [" ".join(original)]
+    for i in range(250):
+        copy = original.copy()
+        for place in rng.sample(range(150), rng.choice([1, 2, 5, 8])):
+            copy[place] = f"edit{i}"
+        texts.append(" ".join(copy))
+    keyed = spark.createDataFrame([(x.encode(), x) for x in texts], "key binary, text string")
+    rare = near_duplicates.rare_shingles(keyed).cache()
+    central = near_duplicates.central_pairs(rare.withColumn("label", rare.key))
+    links = near_duplicates.linked(central, keyed)
+    labels = near_duplicates.components(links)
+    left = near_duplicates.pairs_between(near_duplicates.with_labels(rare, labels))
+    similar = {
+        (a.encode(), b.encode())
+        for i, a in enumerate(texts)
+        for b in texts[:i]
+        if near_duplicates.similarity(a, b) >= near_duplicates.SIMILAR
+    }
+    classes = {bytes(r.key): bytes(r.label) for r in labels.collect()}
+    compared = {(bytes(r.a), bytes(r.b)) for r in left.collect()}
+    missing = {
+        pair for pair in similar if classes.get(pair[0], pair[0]) != classes.get(pair[1], pair[1])
+    }
+    assert {tuple(sorted(x)) for x in missing} <= compared
+    assert central.count() + len(compared) < 5 * len(texts) < len(similar)
