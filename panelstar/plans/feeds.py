@@ -125,13 +125,34 @@ def religion_cells(religion_feed: DataFrame, religion_classes: DataFrame) -> Dat
     )
 
 
-def _dominant(cells: DataFrame) -> DataFrame:
-    # Largest adherents wins; among equals the smallest ordinal (listed first).
-    winner = F.max_by(
-        F.struct("religion", "religion_class", "adherents"),
-        F.struct(F.col("adherents"), -F.col("ordinal")),
+def _dominant(religion_feed: DataFrame, religion_classes: DataFrame) -> DataFrame:
+    """``year, state`` and ``_w``, the listed category with most adherents, ties to the first listed.
+
+    Each input row is first reduced to its own winner, so the aggregate sees one candidate a row.
+    """
+    categories = [c for c in religion_feed.columns if c not in RELIGION_KEYS]
+    position = F.array_position(F.array(*[F.lit(c) for c in categories]), F.col("religion")).cast("int")
+    # One array, no longer than the lookup restricted to the feed's columns.
+    listed = (
+        religion_classes.filter(F.col("religion").isin(*categories))
+        .agg(F.collect_list(F.struct(position.alias("at"), "ordinal", "religion", "religion_class")))
+        .scalar()
+    )
+    cells = F.array(*[F.coalesce(to_number(F.col(f"`{c}`").cast("string")), F.lit(0.0)) for c in categories])
+    rows = religion_feed.filter(F.col("state").isNotNull()).select(
+        *RELIGION_KEYS, cells.alias("_cells"), listed.alias("_listed")
+    )
+    candidates = F.transform(
+        "_listed",
+        lambda x: F.struct(
+            F.element_at("_cells", x["at"]).alias("adherents"),
+            (-x["ordinal"]).alias("order"),
+            x["religion"].alias("religion"),
+            x["religion_class"].alias("religion_class"),
+        ),
     )
-    return cells.groupBy(*RELIGION_KEYS).agg(winner.alias("_w"))
+    winners = rows.select(*RELIGION_KEYS, F.array_max(candidates).alias("_w")).filter("_w IS NOT NULL")
+    return winners.groupBy(*RELIGION_KEYS).agg(F.max("_w").alias("_w"))
 
 
 def dominant_by_area_year(religion_feed: DataFrame, religion_classes: DataFrame) -> DataFrame:
@@ -140,8 +161,7 @@ def dominant_by_area_year(religion_feed: DataFrame, religion_classes: DataFrame)
     A partial aggregate per task keeps one candidate per key before the
     shuffle, so a heavily repeated state costs no more than a rare one.
     """
-    cells = religion_cells(religion_feed, religion_classes).filter(F.col("state").isNotNull())
-    return _dominant(cells).select(
+    return _dominant(religion_feed, religion_classes).select(
         *RELIGION_KEYS,
         F.col("_w.religion").alias("dominant_religion"),
         F.col("_w.religion_class").alias("religion_class"),
@@ -152,7 +172,7 @@ def dominant_by_area_year(religion_feed: DataFrame, religion_classes: DataFrame)
 def unpivot_religion(religion_feed: DataFrame, religion_classes: DataFrame) -> DataFrame:
     """Long religion rows, each carrying its area-year's dominant religion."""
     cells = religion_cells(religion_feed, religion_classes)
-    dominant = _dominant(cells.filter(F.col("state").isNotNull())).select(
+    dominant = _dominant(religion_feed, religion_classes).select(
         *RELIGION_KEYS, F.col("_w.religion").alias("dominant_religion")
     )
     return cells.join(dominant, list(RELIGION_KEYS), "left").select(

@@ -42,11 +42,11 @@ OUTLIER_KEYS = ("time_id", "location_id", "religion_id", "conflict_level")
 
 
 def describe_star_fact(star: Star) -> DataFrame:
-    return pf.describe(star.fact, FACT_NUMERIC)
+    return pf.describe(star.fact, pf.numeric_columns(star.fact))
 
 
 def describe_star_time(star: Star) -> DataFrame:
-    return pf.describe(star.dim_time, ("time_id", "year", "decade"))
+    return pf.describe(star.dim_time, pf.numeric_columns(star.dim_time))
 
 
 def star_null_profile(star: Star) -> DataFrame:

@@ -200,25 +200,23 @@ def _cell_at(cells: Column, pos: Column) -> Column:
 def snapshot_rows(nodes: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
     """Body rows of each index page's snapshot table, with their raw cells.
 
-    The snapshot table is the first table whose first-row cells include one
-    holding every word of ``snapshot_header_words``.
+    The snapshot table is the first table with a header cell that holds every
+    word of ``snapshot_header_words``.  Header cells are ``th`` cells and those
+    of a table's first row, so a header may follow a row of group titles.
     """
     page = Window.partitionBy("url")
-    first_row = (F.col("kind") == "row") & (F.col("row_pos") == 1)
-    words = site.snapshot_header_words
-    has_words = F.exists(
-        F.col("cells"), lambda h: F.forall(F.array(*[F.lit(w) for w in words]), lambda w: h.contains(w))
-    )
-    headed = nodes.withColumn(
-        "_snap_table", F.min(F.when(first_row & has_words, F.col("table_pos"))).over(page)
+    cells = F.arrays_zip("cells", "cell_tags")
+    words = F.array(*[F.lit(w) for w in site.snapshot_header_words])
+    is_header = F.exists(
+        cells,
+        lambda c: ((c["cell_tags"] == "th") | (F.col("row_pos") == 1))
+        & F.forall(words, lambda w: c["cells"].contains(w)),
     )
+    header = F.when((F.col("kind") == "row") & is_header, F.struct("table_pos", "row_pos", "cells"))
+    headed = nodes.withColumn("_header", F.min(header).over(page))
     in_table = headed.filter(
-        (F.col("kind") == "row") & (F.col("table_pos") == F.col("_snap_table"))
-    )
-    table = Window.partitionBy("url", "table_pos")
-    in_table = in_table.withColumn(
-        "_headers", F.first(F.when(F.col("row_pos") == 1, F.col("cells")), ignorenulls=True).over(table)
-    )
+        (F.col("kind") == "row") & (F.col("table_pos") == F.col("_header.table_pos"))
+    ).withColumn("_headers", F.col("_header.cells"))
     body = in_table.filter(F.col("section") == "tbody")
     body = body.withColumn(
         "body_pos", F.row_number().over(Window.partitionBy("url", "table_pos").orderBy("row_pos"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from panelstar.plans import scrape
-from tests.pages_fixture import INDEX, SCHEMA, area_url, crawl_rows
+from tests.pages_fixture import INDEX, SCHEMA, area_url, crawl_rows, index_page
 
 
 @pytest.fixture(scope="module")
@@ -96,3 +98,12 @@ def test_growth_check_against_brute_force(spark, sf_small):
     for k, (py, g) in want.items():
         assert got[k][0] == py
         assert (g is None and got[k][1] is None) or abs(got[k][1] - g) < 1e-9
+
+
+def test_snapshot_header_may_follow_group_titles(spark):
+    titles = "<thead><tr><th colspan=3>Area</th><th colspan=3>Figures</th></tr><tr><th>#"
+    page = index_page([("Alfa", None, "1,000")]).replace("<thead><tr><th>#", titles)
+    rows = [(1, INDEX + "1", dt.datetime(2025, 2, 25), 200, page)]
+    nodes = scrape.index_nodes(spark.createDataFrame(rows, SCHEMA))
+    got = scrape.snapshot_from_rows(scrape.snapshot_rows(nodes), scrape.links_from_index(nodes)).collect()
+    assert [(r.country, r.population, r.urban_population) for r in got] == [("Alfa", 1000, 360)]
