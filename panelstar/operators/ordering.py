@@ -1,4 +1,4 @@
-"""Dense surrogate ids in a sort order, computed without a single-partition window."""
+"""Surrogate ids and running sums in a sort order, without all rows of a group in one task."""
 
 from __future__ import annotations
 
@@ -44,3 +44,24 @@ def ordered_ids(
         .withColumn(id_col, (F.col("_offset") + F.col("_local")).cast("int"))
         .drop("_bucket", "_local", "_offset")
     )
+
+
+def running_sum(df: DataFrame, group: str, order_cols: Sequence[str], value: str, sum_col: str) -> DataFrame:
+    """Add ``sum_col``, the sum of ``value`` over the group's rows up to and with this one.
+
+    A group may hold most of the rows: it is spread over ranges of the order columns, each summed by
+    itself, and the totals of the ranges before are added (one row per range and group in it).
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(df.repartitionByRange(n, group, *order_cols).withColumn("_bucket", F.spark_partition_id()))
+    up_to = Window.unboundedPreceding, Window.currentRow
+    inside = Window.partitionBy("_bucket", group).orderBy(*order_cols).rowsBetween(*up_to)
+    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_bucket", group).agg(F.sum(value).alias("_total"))
+    offsets = totals.select("_bucket", group, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    return (
+        ranged.withColumn("_inside", F.sum(value).over(inside))
+        .join(offsets, ["_bucket", group])
+        .withColumn(sum_col, F.col("_offset") + F.col("_inside"))
+        .drop("_bucket", "_inside", "_offset")
+    )
