@@ -8,7 +8,7 @@ stay, and the panel merge later shows them as multiplied rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstar.functions.levels import conflict_level
@@ -129,30 +129,24 @@ def _dominant(religion_feed: DataFrame, religion_classes: DataFrame) -> DataFram
     """``year, state`` and ``_w``, the listed category with most adherents, ties to the first listed.
 
     Each input row is first reduced to its own winner, so the aggregate sees one candidate a row.
+    Every cell is read once: a category's candidate is built right from its own column.
     """
     categories = [c for c in religion_feed.columns if c not in RELIGION_KEYS]
-    position = F.array_position(F.array(*[F.lit(c) for c in categories]), F.col("religion")).cast("int")
-    # One array, no longer than the lookup restricted to the feed's columns.
-    listed = (
-        religion_classes.filter(F.col("religion").isin(*categories))
-        .agg(F.collect_list(F.struct(position.alias("at"), "ordinal", "religion", "religion_class")))
-        .scalar()
-    )
-    cells = F.array(*[F.coalesce(to_number(F.col(f"`{c}`").cast("string")), F.lit(0.0)) for c in categories])
-    rows = religion_feed.filter(F.col("state").isNotNull()).select(
-        *RELIGION_KEYS, cells.alias("_cells"), listed.alias("_listed")
-    )
-    candidates = F.transform(
-        "_listed",
-        lambda x: F.struct(
-            F.element_at("_cells", x["at"]).alias("adherents"),
-            (-x["ordinal"]).alias("order"),
-            x["religion"].alias("religion"),
-            x["religion_class"].alias("religion_class"),
-        ),
-    )
-    winners = rows.select(*RELIGION_KEYS, F.array_max(candidates).alias("_w")).filter("_w IS NOT NULL")
-    return winners.groupBy(*RELIGION_KEYS).agg(F.max("_w").alias("_w"))
+    # One entry per feed column, NULL for those that the lookup does not list.
+    entry = F.struct((-F.col("ordinal")).alias("order"), "religion", "religion_class")
+    listed = religion_classes.agg(F.array(*[F.max(F.when(F.col("religion") == c, entry)) for c in categories])).scalar()
+
+    def candidate(position: int, category: str) -> Column:
+        found = F.get("_listed", F.lit(position))
+        adherents = F.coalesce(to_number(F.col(f"`{category}`").cast("string")), F.lit(0.0))
+        fields = (found[x].alias(x) for x in ("order", "religion", "religion_class"))
+        return F.when(found.isNotNull(), F.struct(adherents.alias("adherents"), *fields))
+
+    candidates = F.array(*[candidate(i, c) for i, c in enumerate(categories)])
+    rows = religion_feed.filter(F.col("state").isNotNull()).withColumn("_listed", listed)
+    winners = rows.select(*RELIGION_KEYS, F.array_max(candidates).alias("_w"))
+    # Filtered after the aggregate, as a filter before it would work out every winner twice.
+    return winners.groupBy(*RELIGION_KEYS).agg(F.max("_w").alias("_w")).filter("_w IS NOT NULL")
 
 
 def dominant_by_area_year(religion_feed: DataFrame, religion_classes: DataFrame) -> DataFrame:

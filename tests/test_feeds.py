@@ -92,6 +92,11 @@ def test_dominant_religion_ties_go_to_first_listed(spark):
     }
 
 
+def test_each_religion_cell_is_parsed_once(spark, capsys):
+    fd.dominant_by_area_year(*_religion(spark)).explain()
+    assert capsys.readouterr().out.count("RLIKE") == 3
+
+
 def test_religion_long_keeps_every_cell_and_null_state(spark):
     feed, classes = _religion(spark)
     rows = fd.unpivot_religion(feed, classes).collect()
