@@ -43,6 +43,9 @@ PAGES_SCHEMA = T.StructType(
     ]
 )
 
+#: Crawled pages, as stored, that are merged at once where many files wait.
+BYTES_PER_BATCH = 1 << 30
+
 FETCH_COLUMNS = "url string, page_id bigint, fetched_at timestamp"
 LINK_COLUMNS = "src string, page_number int, table_pos int, row_pos int, country string, url string"
 AREA_COLUMNS = (
@@ -139,14 +142,18 @@ def run_history_stream(
     checkpoint_location: str,
     files_per_batch: int = 1,
     buckets: int = 16,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the crawl log at ``pages_path`` into the stored history and return it.
 
     Runs until all currently available input is processed (``availableNow``);
-    calling it again later processes only what arrived since.
+    calling it again later processes only what arrived since.  A micro-batch
+    takes ``files_per_batch`` files, or as many as ``bytes_per_batch`` allows
+    where that is given.
     """
     state = HistoryStreamState(spark, state_root, buckets)
-    reader = spark.readStream.schema(PAGES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else ("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(PAGES_SCHEMA).option(*limit)
     if pages_path.rstrip("/").endswith(".parquet"):
         # A single landed file: watch it through a glob on its folder.
         folder, name = pages_path.rstrip("/").rsplit("/", 1)
@@ -167,9 +174,15 @@ def history_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the source folder's crawl log into the history kept under the output folder.
 
     Each source folder has its own state and streaming checkpoint there.
+    Every merge rewrites parts of the stored tables, so files that wait are
+    merged together: the merges grow with the bytes of the log, not its files.
     """
     source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
     root = f"{output_root(spark)}/history_stream/{source}"
     return run_history_stream(
-        spark, f"{source_dir.rstrip('/')}/scraped_pages.parquet", f"{root}/state", f"{root}/checkpoint"
+        spark,
+        f"{source_dir.rstrip('/')}/scraped_pages.parquet",
+        f"{root}/state",
+        f"{root}/checkpoint",
+        bytes_per_batch=BYTES_PER_BATCH,
     )

@@ -44,6 +44,18 @@ def test_stream_matches_batch_after_restart(spark, scratch):
     assert _sorted(again) == _sorted(whole)
 
 
+def test_waiting_files_are_merged_together(spark, scratch, monkeypatch):
+    rows = crawl_rows()
+    folder = os.path.join(scratch, "source")
+    for part in (rows[:3], rows[3:6], rows[6:]):
+        spark.createDataFrame(part, SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/scraped_pages.parquet")
+    merged, merge = [], history_stream.merge_batch
+    monkeypatch.setattr(history_stream, "merge_batch", lambda *args: merged.append(merge(*args)))
+    got = history_stream.history_stream(spark, folder).collect()
+    assert _sorted(got) == _sorted(scrape.history(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert len(merged) == 1
+
+
 @pytest.mark.parametrize("writes", [1, 3, 4])
 def test_batch_stopped_between_writes_is_made_up_for(spark, scratch, monkeypatch, writes):
     rows = crawl_rows()
