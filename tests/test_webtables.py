@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pandas as pd
+
+from panelstar.operators import webtables
 from panelstar.operators.webtables import extract_page_nodes, scan_page
 
 
@@ -48,3 +51,18 @@ def test_extract_page_nodes_carries_keys(spark):
     )
     got = [(r.url, r.kind, r.cells) for r in extract_page_nodes(pages).collect()]
     assert sorted(got, key=str) == [("u1", "row", ["a"]), ("u1", "table", None)]
+
+
+def test_a_task_hands_on_the_nodes_of_a_few_pages_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(webtables, "NODES_AT_ONCE", 10)
+    sizes = []
+
+    class Pages:
+        columns, schema = ["url", "html"], spark.createDataFrame([], "url string, html string").schema
+
+        def mapInPandas(self, parse, schema):
+            batch = pd.DataFrame({"url": "u", "html": ["<table><tr><td>a</td></tr></table>"] * 50})
+            sizes.extend(len(x) for x in parse(iter([batch])))
+
+    extract_page_nodes(Pages())
+    assert sum(sizes) == 100 and max(sizes) == 10
