@@ -2,8 +2,8 @@
 
 Documents are cut into overlapping passages, weighted by TF-IDF over all passages. A randomised
 singular value decomposition, summed up over all tasks, gives the directions in which the passages
-differ most; they are fitted on a bounded sample of a large corpus. All passages and items are then
-compared there by cosine, so reworded items come near too.
+differ most. All passages and items are then compared there by cosine, so reworded items come near
+too.
 Items that consist of very common words, as those do that leaked into a large share of all
 passages, have no such direction; they are searched for by how many of their words a passage holds.
 A longest common subsequence and the item's last words then decide.
@@ -33,8 +33,8 @@ KNOWN = 0.4
 #: words alone is searched for by its words instead.
 COMMON_SHARE = 0.05
 OTHER, COMMON = -1, -2
-#: Passages, about, that the latent directions are fitted on, and the tasks that share them.
-FITTED_PASSAGES, FITTING_TASKS = 250_000, 64
+#: Words of passages, about, that a task adds to the latent directions at once.
+WORDS_AT_ONCE = 20_000
 #: Items that are searched for at once; more are searched for in blocks.
 ITEMS_AT_ONCE = 5_000
 #: An item leaked if so much of it stands in a document in order; less will do with its answer.
@@ -110,8 +110,7 @@ def latent_axes(docs: DataFrame, items: list[Item], index: dict[bytes, int], wei
     """Orthonormal directions that hold most of the passages' TF-IDF matrix A.
 
     One step of the randomised method: A'A applied to random vectors. Each task adds up its own
-    passages; the sums have one row per benchmark word. The items are passages as well. Of a large
-    corpus, ``docs`` is a sample.
+    passages; the sums have one row per benchmark word. The items are passages as well.
     """
     size = min(DIMENSIONS, len(index))
     random = np.random.default_rng(7).standard_normal((len(index), size)).astype(np.float32)
@@ -126,13 +125,29 @@ def latent_axes(docs: DataFrame, items: list[Item], index: dict[bytes, int], wei
         row_of = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(passage)]))
         total[ordered[rows]] += np.add.reduceat(sums[row_of[order]], rows, axis=0)
 
+    def apply_all(found: list[tuple[np.ndarray, np.ndarray]], total: np.ndarray) -> None:
+        number, passage = map(np.concatenate, zip(*found, strict=True))
+        start = 0
+        while start < len(number):
+            end = start + WORDS_AT_ONCE
+            # No passage is cut.
+            end = int(np.searchsorted(passage, passage[end])) if end < len(number) else len(number)
+            applied(number[start:end], passage[start:end], total)
+            start = end
+
     def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((len(index), size), np.float32)
+        found, held, first = [], 0, 0
         for batch in batches:
             for text in batch.text:
-                passage, number, _ = passages(folded(text), index)
-                for start in range(0, len(number), 50_000):
-                    applied(number[start : start + 50_000], passage[start : start + 50_000], total)
+                passage, number, others = passages(folded(text), index)
+                found.append((number, passage + first))
+                held, first = held + len(number), first + len(others)
+                if held >= WORDS_AT_ONCE:
+                    apply_all(found, total)
+                    found, held = [], 0
+        if held:
+            apply_all(found, total)
         blocks = [total[i : i + 64].tobytes() for i in range(0, len(total), 64)]
         yield pd.DataFrame({"block": range(len(blocks)), "sums": blocks})
 
@@ -284,10 +299,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         counts, total = passage_counts(docs, index)
         weights = np.log((total + 1) / (counts + 1)) + 0.01
         index = {x: COMMON if counts[i] > COMMON_SHARE * total else i for x, i in index.items()}
-        # The directions are a model of the passages; counts and the search take in all of them.
-        share = min(1.0, FITTED_PASSAGES / max(1, total))
-        sample = docs.sample(share, seed=7).repartition(FITTING_TASKS) if share < 1 else docs
-        axes = latent_axes(sample, block, index, weights)
+        axes = latent_axes(docs, block, index, weights)
         space = Space(index, weights, float(np.log(total + 1)), axes)
         found.append(leaks(docs, block, space))
     if not found:

@@ -231,6 +231,20 @@ def test_an_item_in_a_third_of_all_documents_is_found(spark):
     assert all(r.common == 1 and 0 < r.cosine < 1.001 for r in found)
 
 
+def test_latent_directions_are_fitted_on_every_document(spark, monkeypatch):
+    item, fitted, fit = words(950, 20), [], decontamination.latent_axes
+
+    def note(docs, *args):
+        fitted.append(docs.count())
+        return fit(docs.limit(1), *args)
+
+    monkeypatch.setattr(decontamination, "latent_axes", note)
+    text = F.repeat(F.lit(f"{item} {words(951, 80)} "), 150)
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), text.alias("text"))
+    decontamination.find_leaks(docs, spark.createDataFrame([(0, item)], "item_id bigint, text string"))
+    assert fitted == [300]
+
+
 def test_a_place_with_the_answer_counts_beside_a_longer_one_without(spark):
     item = words(800, 20).split()
     without, answered = item[:14], item[:8] + item[15:]
