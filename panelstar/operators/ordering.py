@@ -10,6 +10,20 @@ from pyspark.sql import functions as F
 from panelstar.session import cut_lineage
 
 
+#: Rows, about, of a task that groups a large table.
+ROWS_PER_TASK = 500_000
+
+
+def keyed_tasks(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` with all rows of a key in one task, and more tasks the more ``rows`` there are.
+
+    Groupings and windows over these keys then need no further shuffle, and what a task holds doesn't
+    grow with the table.
+    """
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(least, -(-rows // ROWS_PER_TASK)), *keys)
+
+
 def ordered_ids(
     df: DataFrame,
     order_cols: Sequence[str],

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelstar.functions.text import norm_name
+from panelstar.operators.ordering import keyed_tasks
 from panelstar.plans.life_tables import SEXES
 from panelstar.sources.tables import read_source
 
@@ -16,11 +17,11 @@ LINE = (0.8, 0.5, 0.2, -0.1, -0.4)
 def excess_deaths(mortality_feed: DataFrame) -> DataFrame:
     """Actual and expected deaths per area, sex, age group and year.
 
-    Lines of the same series and year are averaged per task before they are shuffled. Years without
+    A series lies in one task, which averages the lines of a year as it reads them. Years without
     deaths in all five years before have no row.
     """
     number = F.col("number").cast("double")
-    yearly = (
+    lines = (
         mortality_feed.where((number >= 0) & (number < float("inf")))
         .select(
             norm_name(F.col("country_name")).alias("entity"),
@@ -30,6 +31,9 @@ def excess_deaths(mortality_feed: DataFrame) -> DataFrame:
             number.alias("number"),
         )
         .where(F.col("sex").isin(*SEXES))
+    )
+    yearly = (
+        keyed_tasks(lines, mortality_feed.count(), "entity", "sex", "age_group_code")
         .groupBy("entity", "sex", "age_group_code", "year")
         .agg(F.avg("number").alias("deaths"))
     )
