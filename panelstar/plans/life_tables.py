@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstar.functions.text import norm_name
+from panelstar.operators.ordering import keyed_tasks
 from panelstar.session import cut_lineage, output_root
 from panelstar.sources.tables import read_source
 
@@ -35,13 +36,13 @@ BORN = 100_000.0
 def age_rates(mortality_feed: DataFrame) -> DataFrame:
     """``entity, year, sex`` and ``rates``: the (age, rate) pairs with a usable death rate, by age.
 
-    A rate is the mean over a group's lines, as deaths per person and year. Lines that repeat very
-    often, as those of the world do, are averaged per task before they are shuffled.
+    A rate is the mean over a group's lines, as deaths per person and year. The lines of a table lie in
+    one task, which averages them as it reads them.
     """
     age = F.coalesce(*[F.when(F.col("age_group_code") == code, F.lit(first)) for code, first in AGE_GROUPS.items()])
     rate = F.col("death_rate_per_100000").cast("double")
     usable = ~F.isnan(rate) & (rate >= 0) & (rate < float("inf"))
-    means = (
+    lines = (
         mortality_feed.select(
             norm_name(F.col("country_name")).alias("entity"),
             "year",
@@ -50,6 +51,9 @@ def age_rates(mortality_feed: DataFrame) -> DataFrame:
             F.when(usable, rate).alias("rate"),
         )
         .where(F.col("sex").isin(*SEXES))
+    )
+    means = (
+        keyed_tasks(lines, mortality_feed.count(), "entity", "year", "sex")
         .groupBy("entity", "year", "sex", "age")
         .agg((F.avg("rate") / 100_000).alias("rate"))
     )
