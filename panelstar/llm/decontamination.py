@@ -33,7 +33,7 @@ KNOWN = 0.4
 #: words alone is searched for by its words instead.
 COMMON_SHARE = 0.05
 OTHER, COMMON = -1, -2
-#: Words of passages, about, that a task adds to the latent directions at once.
+#: Words, about, that a task adds to the latent directions, or searches, at once.
 WORDS_AT_ONCE = 20_000
 #: Items that are searched for at once; more are searched for in blocks.
 ITEMS_AT_ONCE = 5_000
@@ -87,6 +87,24 @@ def passages(words: list[bytes], index: dict[bytes, int]) -> tuple[np.ndarray, n
     return both // len(index), both % len(index), others[np.minimum(starts + PASSAGE, len(words))] - others[starts]
 
 
+def sums_of(rows: np.ndarray, number: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of ``rows[number]`` over each stretch of ``number``; ``starts`` are their first places.
+
+    The first rows of all stretches are added at once, then the second ones, and so on, which is many
+    times as fast as one stretch after the other.
+    """
+    sizes = np.diff(np.r_[starts, len(number)])
+    order = np.argsort(-sizes, kind="stable")
+    first, shorter = starts[order], -sizes[order]
+    total = rows[number[first]]
+    for k in range(1, sizes.max(initial=0)):
+        longer = np.searchsorted(shorter, -k)
+        total[:longer] += rows[number[first[:longer] + k]]
+    result = np.empty_like(total)
+    result[order] = total
+    return result
+
+
 def passage_counts(docs: DataFrame, index: dict[bytes, int]) -> tuple[np.ndarray, int]:
     """In how many passages of all documents each word occurs, and the number of passages."""
 
@@ -118,12 +136,12 @@ def latent_axes(docs: DataFrame, items: list[Item], index: dict[bytes, int], wei
 
     def applied(number: np.ndarray, passage: np.ndarray, total: np.ndarray) -> None:
         starts = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
-        sums = np.add.reduceat(scaled[number], starts, axis=0)
+        sums = sums_of(scaled, number, starts)
         order = np.argsort(number, kind="stable")
         ordered = number[order]
         rows = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
         row_of = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(passage)]))
-        total[ordered[rows]] += np.add.reduceat(sums[row_of[order]], rows, axis=0)
+        total[ordered[rows]] += sums_of(sums, row_of[order], rows)
 
     def apply_all(found: list[tuple[np.ndarray, np.ndarray]], total: np.ndarray) -> None:
         number, passage = map(np.concatenate, zip(*found, strict=True))
@@ -208,26 +226,40 @@ def leaks(docs: DataFrame, items: list[Item], space: Space) -> DataFrame:
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            rows, group, held = [], [], 0
             for doc_id, key, text in zip(batch.doc_id, batch.text_key, batch.text, strict=True):
-                words = folded(text)
-                found = candidates(words)
-                if plain:
-                    add_plain(words, found)
-                for item, cosine in sorted(found.items()):
-                    if match := best_match(items[item].words, words, cosine[1]):
-                        rows.append((doc_id, key, items[item].item_id, cosine[0], *match))
+                group.append((doc_id, key, folded(text)))
+                held += len(group[-1][2])
+                if held >= WORDS_AT_ONCE:
+                    rows += matches(group)
+                    group, held = [], 0
+            if group:
+                rows += matches(group)
             names = ["doc_id", "text_key", "item_id", "cosine", "common", "answer"]
             yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64", "item_id": "Int64"})
 
-    def candidates(words: list[bytes]) -> dict[int, tuple[float, list[int]]]:
-        """By item: the best cosine and the words where its candidate passages start."""
-        passage, number, others = passages(words, space.index)
+    def matches(group: list[tuple[int, bytes, list[bytes]]]) -> Iterator[tuple]:
+        for (doc_id, key, words), found in zip(group, candidates([x for *_, x in group]), strict=True):
+            if plain:
+                add_plain(words, found)
+            present = set(words) if found else set()
+            for item, (cosine, places) in sorted(found.items()):
+                if may_hold(present, items[item].words) and (match := best_match(items[item].words, words, places)):
+                    yield doc_id, key, items[item].item_id, cosine, *match
+
+    def candidates(texts: list[list[bytes]]) -> list[dict[int, tuple[float, list[int]]]]:
+        """For each text, by item: the best cosine and the words where its candidate passages start."""
+        parts = [passages(words, space.index) for words in texts]
+        sizes = [len(x) for *_, x in parts]
+        first = np.r_[0, np.cumsum(sizes)]
+        passage = np.concatenate([x + start for (x, _, _), start in zip(parts, first, strict=False)])
+        number, others = (np.concatenate([x[i] for x in parts]) for i in (1, 2))
+        text_of = np.repeat(np.arange(len(texts)), sizes)
         energy = np.bincount(passage, space.weights[number] ** 2, len(others))
         norm = np.sqrt(energy + others * 0.25 * space.unknown**2)
         # Other words are at right angles to every item, so they only lower a full cosine.
         able = np.flatnonzero((np.sqrt(energy) >= KNOWN * norm) & (energy > 0))
-        found: dict[int, tuple[float, list[int]]] = {}
+        found: list[dict[int, tuple[float, list[int]]]] = [{} for _ in texts]
         for start in range(0, len(able), 1000):
             some = able[start : start + 1000]
             chosen = np.zeros(len(others), bool)
@@ -235,11 +267,17 @@ def leaks(docs: DataFrame, items: list[Item], space: Space) -> DataFrame:
             keep = chosen[passage]
             kept = passage[keep]
             starts = np.flatnonzero(np.r_[True, kept[1:] != kept[:-1]])
-            latent = np.add.reduceat(scaled[number[keep]], starts, axis=0)
-            cosines = latent @ vectors / np.maximum(np.linalg.norm(latent, axis=1), 1e-9)[:, None]
-            for i, j in zip(*np.nonzero(cosines >= NEAR), strict=True):
-                best, places = found.get(owner[j], (0.0, []))
-                found[owner[j]] = max(best, float(cosines[i, j])), [*places, int(some[i]) * PASSAGE // 2]
+            latent = sums_of(scaled, number[keep], starts)
+            latent /= np.maximum(np.linalg.norm(latent, axis=1), 1e-9)[:, None]
+            cosines = latent @ vectors
+            near, item = np.nonzero(cosines >= NEAR)
+            text = text_of[some[near]]
+            places = (some[near] - first[text]) * (PASSAGE // 2)
+            hits = (x.tolist() for x in (text, owner[item], cosines[near, item], places))
+            for i, j, cosine, place in zip(*hits, strict=True):
+                best, before = found[i].get(j, (0.0, []))
+                before.append(place)
+                found[i][j] = max(best, cosine), before
         return found
 
     def add_plain(words: list[bytes], found: dict[int, tuple[float, list[int]]]) -> None:
@@ -263,6 +301,11 @@ def leaks(docs: DataFrame, items: list[Item], space: Space) -> DataFrame:
     return keyed.mapInPandas(search, FOUND)
 
 
+def may_hold(present: set[bytes], item: list[bytes]) -> bool:
+    """Whether enough of an item's words occur at all; no common subsequence is longer."""
+    return sum(map(present.__contains__, item)) >= REWORDED * len(item)
+
+
 def best_match(item: list[bytes], words: list[bytes], places: list[int]) -> tuple[float, float] | None:
     """The shares of an item, and of its last words, in order around one of the given places.
 
@@ -274,8 +317,7 @@ def best_match(item: list[bytes], words: list[bytes], places: list[int]) -> tupl
             continue
         done = place + PASSAGE // 2
         around = words[max(0, place - len(item)) : place + PASSAGE + len(item)]
-        # No subsequence is longer than the item's words that occur at all.
-        if sum(map(set(around).__contains__, item)) < REWORDED * len(item):
+        if not may_hold(set(around), item):
             continue
         last = item[-ANSWER_WORDS:]
         common, answer = (common_subsequence(x, around) / len(x) for x in (item, last))

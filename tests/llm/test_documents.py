@@ -231,6 +231,15 @@ def test_an_item_in_a_third_of_all_documents_is_found(spark):
     assert all(r.common == 1 and 0 < r.cosine < 1.001 for r in found)
 
 
+def test_sums_of_stretches_equal_plain_sums():
+    rng = np.random.default_rng(5)
+    rows, number = rng.standard_normal((40, 3)), rng.integers(0, 40, 200)
+    for starts in (np.array([0]), np.array([0, 1, 4, 60, 61, 199]), np.arange(200)):
+        wanted = [rows[x].sum(axis=0) for x in np.split(number, starts[1:])]
+        assert np.allclose(decontamination.sums_of(rows, number, starts), wanted)
+    assert decontamination.sums_of(rows, number[:0], np.arange(0)).shape == (0, 3)
+
+
 def test_latent_directions_are_fitted_on_every_document(spark, monkeypatch):
     item, fitted, fit = words(950, 20), [], decontamination.latent_axes
 
