@@ -35,6 +35,22 @@ def test_nested_table_rows_belong_to_the_inner_table_and_its_text_to_both():
     assert sorted(rows) == [(1, ["ainb", "c"]), (2, ["in"])]
 
 
+def test_cells_of_plain_text_are_read_in_one_go(monkeypatch):
+    tags, one_by_one = [], webtables.HTMLParser.parse_starttag
+
+    def note(self, i):
+        tags.append(i)
+        return one_by_one(self, i)
+
+    monkeypatch.setattr(webtables.HTMLParser, "parse_starttag", note)
+    row = "<tr><th>a</th><td> b\u00a0 c </td><td></td><td>x &lt; y</td><td>1<br>2</td><TD>z</TD></tr>"
+    rows = [n for n in scan_page(f"<table>{row * 50}</table>") if n[0] == "row"]
+    assert [r[7] for r in rows] == [["a", "b c", "", "x < y", "12", "z"]] * 50
+    assert [r[8] for r in rows] == [["th", "td", "td", "td", "td", "td"]] * 50
+    # The table, and in each row the row itself, three cells that hold more or are written otherwise, and a break.
+    assert len(tags) == 1 + 50 * 5
+
+
 def test_links_sections_and_empty_pages():
     html = "<table><thead><tr><th>n</th></tr></thead><tbody><tr><td>1</td><td><a name=x>no</a>" \
            "<a href=' /p '>\n Name </a></td></tr></tbody></table>"
