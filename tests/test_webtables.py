@@ -82,3 +82,17 @@ def test_a_task_hands_on_the_nodes_of_a_few_pages_at_a_time(spark, monkeypatch):
 
     extract_page_nodes(Pages())
     assert sum(sizes) == 100 and max(sizes) == 10
+
+
+def test_rows_of_plain_text_are_read_in_one_go(monkeypatch):
+    read = []
+    start = webtables._PageScanner.handle_starttag
+    monkeypatch.setattr(
+        webtables._PageScanner, "handle_starttag", lambda self, tag, attrs: (read.append(tag), start(self, tag, attrs))
+    )
+    nodes = scan_page("<table><tr> <th>a  b</th>\n<td></td></tr><tr><td>c &amp; d</td></tr></table>")
+    assert [(n[5], n[6], n[7], n[8]) for n in nodes if n[0] == "row"] == [
+        (1, "tbody", ["a b", ""], ["th", "td"]),
+        (2, "tbody", ["c & d"], ["td"]),
+    ]
+    assert read == ["table", "tr", "td"]
