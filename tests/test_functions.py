@@ -11,6 +11,7 @@ from panelstar.functions.text import (
     parse_grouped_whole,
     parse_percent,
     to_number,
+    to_whole,
 )
 from panelstar.plans.scrape import split_by_share
 
@@ -59,3 +60,10 @@ def test_split_by_share_rounds_half_to_even(spark):
     urban, rural = split_by_share(F.col("t"), F.col("p"))
     got = [tuple(r) for r in df.select(urban, rural).collect()]
     assert got == [(2, 3), (4, 3), (None, None)]
+
+
+def test_numbers_are_trimmed_once(spark):
+    assert _col(spark, ["\u00a07 ", "+12", "1.5", None], "string", to_whole) == [7, 12, None, None]
+    for parse in (to_number, to_whole):
+        plan = spark.range(1).select(parse(F.col("id").cast("string")).alias("n"))._jdf.queryExecution().optimizedPlan()
+        assert plan.toString().count("trim(") == 1
