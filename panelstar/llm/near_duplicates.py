@@ -31,6 +31,8 @@ HUBS = 3
 #: 25 bands of 5 registers miss a pair of similarity 0.8 once in 20,000 times.
 BANDS, BAND_REGISTERS = 25, 5
 REGISTERS = BANDS * BAND_REGISTERS
+#: Size of the bitmap in `likely_among`: 4 MB, however many rows it stands for.
+ROW_BITS = 1 << 25
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -96,16 +98,14 @@ def band_hashes(texts: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         place = (np.arange(REGISTERS, dtype=np.uint64) * _ODD).reshape(BANDS, -1)
         for batch in batches:
-            sets = [np.unique(shingles(x)) for x in batch.text]
-            signs = [signature(x) for x in sets]
-            bands = [_mix(_mix(x.reshape(BANDS, -1)) + place).sum(axis=1, dtype=np.uint64) for x in signs]
-            yield pd.DataFrame(
-                {
-                    "key": batch.key,
-                    "n": [len(x) for x in sets],
-                    "bands": [x.view(np.int64) for x in bands],
-                }
-            )
+            counts, bands = [], []
+            # One text after the other, so that the shingles of a whole batch are never in memory.
+            for text in batch.text:
+                found = np.unique(shingles(text))
+                mixed = _mix(_mix(signature(found).reshape(BANDS, -1)) + place)
+                counts.append(len(found))
+                bands.append(mixed.sum(axis=1, dtype=np.uint64).view(np.int64))
+            yield pd.DataFrame({"key": batch.key, "n": counts, "bands": bands})
 
     return texts.mapInPandas(sketch, "key binary, n bigint, bands array<bigint>")
 
@@ -128,6 +128,19 @@ def alike_in_size(one: str, other: str) -> Column:
     return F.least(one, other) >= F.greatest(one, other) * SIMILAR
 
 
+def likely_among(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` and ``key`` are those of a ``chosen`` row, and few others.
+
+    No text is shuffled for it: all tasks get a bitmap of the hashed ids and keys.
+    """
+    place = F.pmod(F.xxhash64("doc_id", "key"), F.lit(ROW_BITS))
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmap = chosen.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.hex(F.substr("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1)))
+    held = F.getbit(F.conv(byte, 16, 10).cast("int"), (bit % 8).cast("int")) == 1
+    return rows.withColumn("part", part).join(F.broadcast(bitmap), "part").where(held).select(rows.columns)
+
+
 def hub_pairs(shared: DataFrame) -> DataFrame:
     """Pairs (``a`` < ``b``) to compare first: each text with the hubs of its `shared_buckets`."""
     return _ordered(shared.where("hub != key").where(alike_in_size("n", "hub_n")))
@@ -259,13 +272,15 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select("doc_id", text_key(F.col("text")).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     members = keyed.select("doc_id", "key")
-    texts = keyed.select("key", "text").where("text != ''")
+    texts = keyed.where("text != ''")
     # Equal texts have equal sketches.
-    bands = cut_lineage(band_hashes(texts).groupBy("key").agg(F.first("n").alias("n"), F.first("bands").alias("bands")))
+    bands = band_hashes(texts.select("key", "text")).groupBy("key")
+    bands = cut_lineage(bands.agg(F.first("n").alias("n"), F.first("bands").alias("bands")))
     shared = cut_lineage(shared_buckets(bands))
-    # Only texts that share a bucket are read again, and each once, however many copies it has.
-    found = cut_lineage(shared.select("key").distinct())
-    texts = cut_lineage(texts.join(found, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text")))
+    # Only texts that share a bucket are read again, and each from one document, however many copies it has.
+    found = texts.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    found = cut_lineage(found.join(shared.select("key"), "key", "left_semi"))
+    texts = cut_lineage(likely_among(texts, found).groupBy("key").agg(F.first("text").alias("text")))
     links = cut_lineage(linked(hub_pairs(shared), texts))
     labels = components(links)
     rest = cut_lineage(between_classes(shared, labels))

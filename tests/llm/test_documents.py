@@ -209,6 +209,17 @@ def test_copies_with_a_line_repeated_a_hundred_times_share_a_class(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_copies_and_texts_of_no_use_are_left_out_before_a_shuffle(spark):
+    # Ten copies of each of 2,000 texts; every second text is wanted, from its first document.
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "unhex(md5(string(id % 2000))) AS key")
+    chosen = rows.where("doc_id < 2000 AND doc_id % 2 = 0")
+    likely = near_duplicates.likely_among(rows, chosen)
+    found = [r.doc_id for r in likely.collect()]
+    assert set(range(0, 2_000, 2)) <= set(found)
+    assert len(found) < 1_050
+    assert "hashpartitioning(doc_id" not in likely._jdf.queryExecution().toString()
+
+
 def test_reworded_benchmark_items_are_found(spark):
     items = [words(100 + i, 30) for i in range(20)]
     reworded = items[3].split()
